@@ -13,3 +13,12 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Functions that run inside Python workers (grouped folds, per-partition
+# numbering) are shipped with the task rather than imported there, so
+# executors need only pyspark, pandas and pyarrow, not this package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

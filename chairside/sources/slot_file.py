@@ -8,14 +8,13 @@ so the working table carries it explicitly as ``slot_seq``.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chairside import schemas
 from chairside.functions import text
+from chairside.operators.ranking import rank_within
 
 FILE_COLUMNS = ["date_slot", "specialization", "doctor_name", "is_available",
                 "patient_to_attend"]
@@ -55,44 +54,6 @@ def normalize_slots(raw: DataFrame) -> DataFrame:
     )
 
 
-def _number_rows(df: DataFrame, order_cols: list[str]) -> DataFrame:
-    """Append ``row_index`` 0..n-1 following ``order_cols``, without one-task windows.
-
-    Rows are range-partitioned and sorted; each task numbers its rows, and a
-    small per-partition count table supplies the offsets.
-    """
-    spark = df.sparkSession
-    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    ordered = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
-    schema = T.StructType(ordered.schema.fields + [
-        T.StructField("_part", T.IntegerType()), T.StructField("_local", T.LongType())])
-
-    def number(batches):
-        pid = TaskContext.get().partitionId()
-        start = 0
-        for pdf in batches:
-            n = len(pdf)
-            pdf = pdf.assign(_part=pid, _local=pd.RangeIndex(start, start + n))
-            start += n
-            yield pdf
-
-    local = ordered.mapInPandas(number, schema)
-    local = local.persist()
-    counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(_window_all_rows()) - F.col("_n")).alias("_offset"))
-    out = (local.join(F.broadcast(offsets), "_part")
-           .withColumn("row_index", F.col("_offset") + F.col("_local"))
-           .drop("_part", "_local", "_offset"))
-    return out
-
-
-def _window_all_rows():
-    from pyspark.sql import Window
-    return Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
 def read_slot_file(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a slot file with the raw schema, columns bound by name.
 
@@ -123,8 +84,8 @@ def read_slot_file(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
     ).withColumn("is_available",
                  F.when(F.col("is_available") == "True", True)
                  .when(F.col("is_available") == "False", False))
-    numbered = _number_rows(typed, ["_file", "_pos"])
-    return numbered.select(F.col("row_index").alias("slot_seq"), *FILE_COLUMNS)
+    numbered = rank_within(typed, [], ["_file", "_pos"], name="_row")
+    return numbered.select((F.col("_row") - 1).alias("slot_seq"), *FILE_COLUMNS)
 
 
 def slot_file_text(raw: DataFrame) -> DataFrame:
