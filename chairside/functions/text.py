@@ -55,7 +55,7 @@ def whole_number(c: Column) -> Column:
     """
     d = F.trim(c).try_cast("double")
     ok = (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
-    return F.when(ok, d.cast("bigint"))
+    return F.when(ok, d.try_cast("bigint"))
 
 
 def date_part(date_slot: Column) -> Column:
@@ -71,8 +71,8 @@ def time_part(date_slot: Column) -> Column:
 def to_12_hour(time_only: Column) -> Column:
     """'HH:MM' as 'H:MM AM/PM' (00:30 gives '12:30 AM'); null when unreadable."""
     ok = F.coalesce(time_only.rlike(r"\A[0-9]{1,9}:[0-9]{1,9}\z"), F.lit(False))
-    h = F.get(F.split(time_only, ":"), 0).cast("bigint")
-    m = F.get(F.split(time_only, ":"), 1).cast("bigint")
+    h = F.get(F.split(time_only, ":"), 0).try_cast("bigint")
+    m = F.get(F.split(time_only, ":"), 1).try_cast("bigint")
     return F.when(ok, F.format_string(
         "%d:%02d %s", (h + 11) % 12 + 1, m, F.when(h < 12, "AM").otherwise("PM")))
 
