@@ -20,16 +20,18 @@ def _open() -> F.Column:
     return F.coalesce(F.col("is_available"), F.lit(False))
 
 
-def book_first_wins(slots: DataFrame, books: DataFrame) -> tuple[DataFrame, DataFrame]:
+def book_first_wins(slots: DataFrame, books: DataFrame,
+                    order: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Apply valid book requests (seq, doctor_name, slot, id_number).
 
-    Per key the smallest seq wins when a matching row is open; later requests
-    for the key get 'already_booked', as do all requests when rows match but
-    none is open; no matching row gives 'no_slot'. Every open row of a won
-    key becomes (false, winner id).
+    Per key the first request by ``order`` (a unique, sortable column, seq by
+    default) wins when a matching row is open; later requests for the key get
+    'already_booked', as do all requests when rows match but none is open;
+    no matching row gives 'no_slot'. Every open row of a won key becomes
+    (false, winner id). Outcomes carry ``seq`` and ``status``.
     """
     winners = books.groupBy("doctor_name", "slot").agg(
-        F.min("seq").alias("_win_seq"), F.min_by("id_number", "seq").alias("_win_id"))
+        F.min(order).alias("_win_seq"), F.min_by("id_number", order).alias("_win_id"))
     key_state = (slots.join(winners.select(F.col("doctor_name"), F.col("slot").alias("date_slot")),
                             ["doctor_name", "date_slot"], "left_semi")
                  .groupBy("doctor_name", "date_slot")
@@ -39,7 +41,7 @@ def book_first_wins(slots: DataFrame, books: DataFrame) -> tuple[DataFrame, Data
     outcomes = books.join(keyed, ["doctor_name", "slot"], "left").select(
         "seq",
         F.when(F.col("_any_open").isNull(), "no_slot")
-        .when((F.col("_any_open") == 1) & (F.col("seq") == F.col("_win_seq")), "booked")
+        .when((F.col("_any_open") == 1) & (F.col(order) == F.col("_win_seq")), "booked")
         .otherwise("already_booked").alias("status"))
     won = keyed.filter(F.col("_any_open") == 1).select(
         F.col("doctor_name").alias("_d"), F.col("slot").alias("_s"), "_win_id")

@@ -72,3 +72,38 @@ def validate_requests(requests: DataFrame, roster: DataFrame,
         .otherwise("valid")
     )
     return df.withColumn("status", status).drop("_roster_name", "_spec_code")
+
+
+# The same checks in SQL (DuckDB dialect), over a view named booking_requests
+# plus doctor_roster and specialties. It states what validate_requests
+# returns, for tests; other statements embed it as a common table expression.
+_SQL_WS = (r"[\t\n\x0B\f\r\x1C-\x1F \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+           r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
+
+VALIDATED_REQUESTS_SQL = rf"""
+SELECT r.*, CASE
+    WHEN r.op IS NULL OR r.op NOT IN ('by_doctor','by_specialization','book','cancel','reschedule')
+      THEN 'invalid_op'
+    WHEN r.op = 'by_doctor' AND ro.n IS NULL THEN 'invalid_doctor'
+    WHEN r.op = 'by_doctor' AND NOT coalesce(regexp_full_match(r.slot, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}'), false)
+      THEN 'invalid_date'
+    WHEN r.op = 'by_specialization' AND sp.s IS NULL THEN 'invalid_specialization'
+    WHEN r.op = 'by_specialization' AND NOT coalesce(regexp_full_match(r.slot, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}}'), false)
+      THEN 'invalid_date'
+    WHEN r.op IN ('by_doctor', 'by_specialization') THEN 'valid'
+    WHEN ro.n IS NULL THEN 'invalid_doctor'
+    WHEN NOT coalesce(regexp_full_match(r.slot, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}'), false)
+      THEN 'invalid_date'
+    WHEN r.op = 'reschedule' AND NOT coalesce(regexp_full_match(r.new_slot, '[0-9]{{2}}-[0-9]{{2}}-[0-9]{{4}} [0-9]{{2}}:[0-9]{{2}}'), false)
+      THEN 'invalid_date'
+    WHEN NOT coalesce(r.id_number BETWEEN 1000000 AND 99999999, false) THEN 'invalid_id'
+    ELSE 'valid' END AS status
+FROM (SELECT *, CASE WHEN op = 'by_doctor'
+                     THEN lower(regexp_replace(doctor_name, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'))
+                     ELSE doctor_name END AS doctor
+      FROM (SELECT * FROM booking_requests QUALIFY row_number() OVER (PARTITION BY seq) = 1)) r
+LEFT JOIN (SELECT DISTINCT doctor_name AS n FROM doctor_roster) ro ON ro.n = r.doctor
+LEFT JOIN (SELECT DISTINCT specialization AS s FROM specialties) sp ON sp.s = r.specialization
+"""
+
+VALIDATE_REQUESTS_SQL = f"SELECT seq, op, status FROM ({VALIDATED_REQUESTS_SQL})"
