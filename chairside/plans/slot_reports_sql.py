@@ -103,11 +103,11 @@ FROM (SELECT DISTINCT doctor_name FROM doctor_roster) n LEFT JOIN per USING (doc
 
 FIRST_OPEN_SLOT_BY_DOCTOR_SQL = f"""
 WITH c AS (
-  SELECT doctor_name, date_slot, slot_seq, try_strptime(date_slot, '%d-%m-%Y %H:%M') AS at
+  SELECT doctor_name, date_slot, slot_seq, try_strptime(date_slot, '%d-%m-%Y %H:%M') AS ts
   FROM appointment_slots WHERE is_available AND regexp_full_match(date_slot, {_DT})),
-best AS (SELECT doctor_name, arg_min(date_slot, struct_pack(a := at, b := slot_seq)) AS date_slot,
-                arg_min(slot_seq, struct_pack(a := at, b := slot_seq)) AS slot_seq
-         FROM c WHERE at IS NOT NULL GROUP BY doctor_name)
+best AS (SELECT doctor_name, arg_min(date_slot, struct_pack(a := ts, b := slot_seq)) AS date_slot,
+                arg_min(slot_seq, struct_pack(a := ts, b := slot_seq)) AS slot_seq
+         FROM c WHERE ts IS NOT NULL GROUP BY doctor_name)
 SELECT n.doctor_name, date_slot, slot_seq
 FROM (SELECT DISTINCT doctor_name FROM doctor_roster) n LEFT JOIN best USING (doctor_name)
 """
