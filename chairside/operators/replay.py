@@ -22,8 +22,8 @@ and only classes whose key some request names are shipped at all.
 A very busy doctor would make one group too large, so the log is cut into
 seq-range rounds such that no doctor has more than ``max_group_requests``
 requests in one round. Rounds run one after another; the class state between
-rounds is checkpointed to the session's checkpoint folder, which also cuts
-the lineage. With a small log there is one round.
+rounds is written to the session's checkpoint folder and read back, which
+also cuts the lineage. With a small log there is one round.
 """
 
 from __future__ import annotations
@@ -35,14 +35,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from chairside.session import checkpoint_root, stage
+
 DEFAULT_MAX_GROUP_REQUESTS = 5_000_000
 
 CLASS_KEY = ["doctor_name", "date_slot", "init_avail", "init_holder"]
 
+REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot", "id_number"]
+
 FOLD_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("doctor_name", T.StringType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("op", T.StringType()),
+    T.StructField("slot", T.StringType()),
+    T.StructField("new_slot", T.StringType()),
+    T.StructField("id_number", T.LongType()),
     T.StructField("status", T.StringType()),
     T.StructField("date_slot", T.StringType()),
     T.StructField("init_avail", T.BooleanType()),
@@ -177,6 +186,11 @@ def _fold_doctor(key, requests: pa.Table, classes: pa.Table) -> pa.Table:
         "kind": ["outcome"] * n_req + ["class"] * n_cls,
         "doctor_name": [doctor] * (n_req + n_cls),
         "seq": req["seq"] + none_c,
+        "received_at": req["received_at"] + none_c,
+        "op": req["op"] + none_c,
+        "slot": req["slot"] + none_c,
+        "new_slot": req["new_slot"] + none_c,
+        "id_number": req["id_number"] + none_c,
         "status": statuses + none_c,
         "date_slot": none_r + cls["date_slot"],
         "init_avail": none_r + cls["init_avail"],
@@ -189,7 +203,8 @@ def _fold_doctor(key, requests: pa.Table, classes: pa.Table) -> pa.Table:
 
 _ARROW_SCHEMA = pa.schema([
     ("kind", pa.string()), ("doctor_name", pa.string()), ("seq", pa.int64()),
-    ("status", pa.string()), ("date_slot", pa.string()), ("init_avail", pa.bool_()),
+    ("received_at", pa.timestamp("us", tz="UTC")), ("op", pa.string()), ("slot", pa.string()),
+    ("new_slot", pa.string()), ("id_number", pa.int64()), ("status", pa.string()), ("date_slot", pa.string()), ("init_avail", pa.bool_()),
     ("init_holder", pa.int64()), ("cur_avail", pa.bool_()), ("cur_holder", pa.int64()),
 ])
 
@@ -243,7 +258,7 @@ def plan_rounds(changes: DataFrame, max_group_requests: int) -> tuple[DataFrame,
 
 
 def _fold_round(requests: DataFrame, classes: DataFrame) -> DataFrame:
-    req = requests.select("doctor_name", "seq", "op", "slot", "new_slot", "id_number")
+    req = requests.select(*REQUEST_COLUMNS)
     keys = _named_keys(requests)
     shipped = classes.join(keys, ["doctor_name", "date_slot"], "left_semi")
     return (req.groupBy("doctor_name")
@@ -256,23 +271,30 @@ def replay(slots: DataFrame, changes: DataFrame,
     """Apply valid change requests in seq order.
 
     ``slots`` is the working slot table; ``changes`` holds valid requests
-    (seq, op, doctor_name, slot, new_slot, id_number), op in book, cancel,
-    reschedule. Returns (outcomes(seq, status), updated slots) where the
-    updated table has every input row once with new is_available/patient_id.
+    (seq, received_at, op, doctor_name, slot, new_slot, id_number), op in
+    book, cancel, reschedule. Returns (outcomes, updated slots): outcomes are
+    the request columns plus ``status``; the updated table has every input
+    row once with new is_available/patient_id.
     """
+    checkpoint_root(slots.sparkSession)
     classes = slot_classes(slots)
     tagged, n_rounds = plan_rounds(changes, max_group_requests)
+    outcome_cols = [*REQUEST_COLUMNS, "status"]
+    if n_rounds == 1:
+        folded = stage(_fold_round(tagged, classes), "replay-fold")
+        outcomes = folded.filter(F.col("kind") == "outcome").select(*outcome_cols)
+        finals = folded.filter(F.col("kind") == "class").select(*CLASS_KEY, "cur_avail",
+                                                                 "cur_holder")
+        return outcomes, apply_class_states(slots, finals)
+    tagged = stage(tagged, "replay-requests")
     outcome_parts = []
     for r in range(n_rounds):
-        part = tagged.filter(F.col("_round") == r) if n_rounds > 1 else tagged
-        folded = _fold_round(part, classes).checkpoint()
-        outcome_parts.append(folded.filter(F.col("kind") == "outcome").select("seq", "status"))
+        folded = stage(_fold_round(tagged.filter(F.col("_round") == r), classes), "replay-fold")
+        outcome_parts.append(folded.filter(F.col("kind") == "outcome").select(*outcome_cols))
         finals = folded.filter(F.col("kind") == "class").select(
             *CLASS_KEY, F.col("cur_avail").alias("_a"), F.col("cur_holder").alias("_h"),
             F.lit(True).alias("_hit"))
-        classes = _apply_classes(classes, finals)
-        if n_rounds > 1:
-            classes = classes.checkpoint()
+        classes = stage(_apply_classes(classes, finals), "replay-classes")
     outcomes = outcome_parts[0]
     for part in outcome_parts[1:]:
         outcomes = outcomes.unionByName(part)

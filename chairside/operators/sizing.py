@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark df for broadcast when a count shows at most ``limit`` rows.
 
-    Counting a small dimension table is cheap; a large one falls back to a
-    shuffle join chosen by the planner (and adjusted at run time by AQE).
+    ``bound`` may name a DataFrame with at least as many rows as ``df`` (the
+    table a projection or distinct was taken from); counting a stored table
+    reads only file footers. A large side falls back to a shuffle join chosen
+    by the planner (and adjusted at run time by AQE).
     """
-    n = df.count()
+    n = (bound if bound is not None else df).count()
     return F.broadcast(df) if n <= limit else df

@@ -28,8 +28,13 @@ STATUSES = ("valid", "invalid_op", "invalid_doctor", "invalid_specialization",
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per seq; rows sharing a seq are whole-row copies."""
-    return requests.dropDuplicates(["seq"])
+    """One row per seq.
+
+    Rows sharing a seq are whole-row copies, so a plain distinct is the same
+    as keeping one row per seq; it plans as a hash aggregate with a map-side
+    combine, where keeping the first row per key would sort.
+    """
+    return requests.distinct()
 
 
 def validate_requests(requests: DataFrame, roster: DataFrame,
@@ -40,9 +45,10 @@ def validate_requests(requests: DataFrame, roster: DataFrame,
     normalized name for by_doctor and the name as given for other operations.
     """
     names = broadcast_if_small(
-        roster.select(F.col("doctor_name").alias("_roster_name")).dropDuplicates())
+        roster.select(F.col("doctor_name").alias("_roster_name")).dropDuplicates(), bound=roster)
     codes = broadcast_if_small(
-        specialties.select(F.col("specialization").alias("_spec_code")).dropDuplicates())
+        specialties.select(F.col("specialization").alias("_spec_code")).dropDuplicates(),
+        bound=specialties)
 
     op = F.col("op")
     doctor = F.when(op == "by_doctor", text.normalize_name(F.col("doctor_name"))) \

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 from chairside.operators import replay, replies, updates
 from chairside.plans import inputs
 from chairside.schemas import CHANGE_OPS
-from chairside.session import checkpoint_root, new_work_dir
+from chairside.session import new_work_dir, stage
 
-REQUEST_COLUMNS = ["seq", "op", "doctor_name", "slot", "new_slot", "id_number"]
+REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot", "id_number"]
 
 
 @dataclass
@@ -31,23 +31,22 @@ class LogResult:
 def _split(validated: DataFrame, ops) -> tuple[DataFrame, DataFrame]:
     reqs = validated.filter(F.col("op").isin(*ops))
     valid = reqs.filter(F.col("status") == "valid").select(*REQUEST_COLUMNS)
-    invalid = reqs.filter(F.col("status") != "valid").select("seq", "status")
+    invalid = reqs.filter(F.col("status") != "valid").select(*REQUEST_COLUMNS, "status")
     return valid, invalid
 
 
-def _with_requests(statuses: DataFrame, validated: DataFrame, ops) -> DataFrame:
-    """Join per-request statuses back to the request columns."""
-    reqs = validated.filter(F.col("op").isin(*ops)).select(*REQUEST_COLUMNS, "received_at")
-    return reqs.join(statuses, "seq")
-
-
 def run_log(slots: DataFrame, validated: DataFrame, ops=CHANGE_OPS,
             max_group_requests: int = replay.DEFAULT_MAX_GROUP_REQUESTS) -> LogResult:
-    """Replay the valid requests of ``ops`` in seq order (see operators.replay)."""
-    checkpoint_root(slots.sparkSession)
-    valid, invalid = _split(validated, ops)
-    statuses, updated = replay.replay(slots, valid, max_group_requests)
-    return LogResult(_with_requests(statuses.unionByName(invalid), validated, ops), updated)
+    """Replay the valid requests of ``ops`` in seq order (see operators.replay).
+
+    The requests of ``ops`` are staged once: validation is then not
+    repeated by the several passes of the replay.
+    """
+    reqs = stage(validated.filter(F.col("op").isin(*ops)).select(*REQUEST_COLUMNS, "status"),
+                 "log-requests")
+    valid, invalid = _split(reqs, ops)
+    outcomes, updated = replay.replay(slots, valid, max_group_requests)
+    return LogResult(outcomes.unionByName(invalid), updated)
 
 
 def booking_log(spark: SparkSession, data_dir: str, ops=CHANGE_OPS) -> LogResult:
@@ -73,7 +72,7 @@ def book_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, invalid = _split(validated, ["book"])
     statuses, updated = updates.book_first_wins(inputs.slots(spark, data_dir), valid)
     updated.write.parquet(new_work_dir(spark, "book-slots"))
-    return statuses.unionByName(invalid)
+    return statuses.unionByName(invalid.select("seq", "status"))
 
 
 def cancel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,7 +81,7 @@ def cancel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     valid, invalid = _split(validated, ["cancel"])
     statuses, updated = updates.cancel_first_wins(inputs.slots(spark, data_dir), valid)
     updated.write.parquet(new_work_dir(spark, "cancel-slots"))
-    return statuses.unionByName(invalid)
+    return statuses.unionByName(invalid.select("seq", "status"))
 
 
 def reschedule_requests(spark: SparkSession, data_dir: str) -> DataFrame:

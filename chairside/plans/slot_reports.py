@@ -69,8 +69,9 @@ def slot_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _roster_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    return broadcast_if_small(read_table(spark, data_dir, "doctor_roster")
-                              .select(F.col("doctor_name").alias("_roster_name")).dropDuplicates())
+    roster = read_table(spark, data_dir, "doctor_roster")
+    return broadcast_if_small(
+        roster.select(F.col("doctor_name").alias("_roster_name")).dropDuplicates(), bound=roster)
 
 
 def slot_table_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,3 +57,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder path under the checkpoint root for one job run's outputs."""
     return f"{checkpoint_root(spark)}/chairside/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df, name: str):
+    """Write ``df`` once to a fresh Parquet folder under the checkpoint root and read it back.
+
+    This cuts the lineage like a reliable checkpoint, but computes ``df``
+    only once (a checkpoint recomputes its input unless it is cached), and
+    the staged copy survives the loss of any executor.
+    """
+    spark = df.sparkSession
+    path = new_work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
