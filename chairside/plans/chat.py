@@ -161,24 +161,24 @@ def router_rule_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transcript_gaps_and_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Conversations with lost turns, rows written twice, or no opening user message.
+    """Conversations with lost turns, twice-written rows, or no turn 0.
 
-    missing_turns counts turns between 0 and the highest stored turn that are
-    absent; repeated_rows counts extra copies of stored rows.
+    missing_turns = (highest turn + 1) - distinct turns; repeated_rows =
+    rows - distinct (conv_id, turn) pairs; no_opening = no row with turn 0.
     """
     raw = read_table(spark, data_dir, "chat_messages")
     per = raw.groupBy("conv_id").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("turn").alias("turns"),
-        F.max("turn").alias("last_turn"),
-        F.max(((F.col("turn") == 0) & F.col("name").isNull()).cast("int")).alias("_open"))
+        F.count_distinct("turn").alias("_turns"),
+        F.max("turn").alias("_last"),
+        F.max((F.col("turn") == 0).cast("int")).alias("_zero"))
     out = per.select(
-        "conv_id", "turns", "last_turn",
-        (F.col("last_turn") + 1 - F.col("turns")).alias("missing_turns"),
-        (F.col("_rows") - F.col("turns")).alias("repeated_rows"),
-        (F.col("_open") == 1).alias("has_opening"))
+        "conv_id",
+        (F.col("_last") + 1 - F.col("_turns")).alias("missing_turns"),
+        (F.col("_rows") - F.col("_turns")).alias("repeated_rows"),
+        (F.coalesce(F.col("_zero"), F.lit(0)) == 0).alias("no_opening"))
     return out.filter((F.col("missing_turns") > 0) | (F.col("repeated_rows") > 0)
-                      | ~F.col("has_opening"))
+                      | F.col("no_opening"))
 
 
 def book_from_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

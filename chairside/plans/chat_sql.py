@@ -113,11 +113,10 @@ FROM l JOIN d USING (conv_id, turn) GROUP BY rule
 """
 
 TRANSCRIPT_GAPS_AND_REPEATS_SQL = """
-SELECT conv_id, count(DISTINCT turn) AS turns, max(turn) AS last_turn,
-       max(turn) + 1 - count(DISTINCT turn) AS missing_turns,
+SELECT conv_id, max(turn) + 1 - count(DISTINCT turn) AS missing_turns,
        count(*) - count(DISTINCT turn) AS repeated_rows,
-       coalesce(bool_or(turn = 0 AND name IS NULL), false) AS has_opening
+       NOT coalesce(bool_or(turn = 0), false) AS no_opening
 FROM chat_messages GROUP BY conv_id
 HAVING max(turn) + 1 - count(DISTINCT turn) > 0 OR count(*) - count(DISTINCT turn) > 0
-       OR NOT coalesce(bool_or(turn = 0 AND name IS NULL), false)
+       OR NOT coalesce(bool_or(turn = 0), false)
 """

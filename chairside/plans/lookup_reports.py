@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions.dates import parse_day
 from chairside.operators import availability
-from chairside.operators.ranking import rank_within, running
+from chairside.operators.ranking import running
 from chairside.plans import inputs
 
 CONVERSION_WINDOW_SECONDS = 3600
@@ -59,38 +59,45 @@ def lookup_to_booking_conversion(spark: SparkSession, data_dir: str) -> DataFram
 def suggest_next_open_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For by-doctor lookups with nothing open, the doctor's next later day with an opening.
 
-    Open days and requests of a doctor are put in one descending-day order
-    (requests before openings on the same day); a parallel running maximum of
-    minus the open day gives the nearest later opening for each request.
-    Requests whose date is not a real calendar date get no suggestion.
+    Open days come from slot rows with is_available true whose date_only is a
+    real DD-MM-YYYY date. Open days and requests of a doctor are put in one
+    descending-day order (requests before openings on the same day); a
+    parallel running maximum of minus the open day gives each request the
+    nearest strictly later opening, whose open-row count is then joined on.
     """
-    validated, by_doctor, _ = _answers(spark, data_dir)
+    _, by_doctor, _ = _answers(spark, data_dir)
     slots = inputs.slots(spark, data_dir)
-    day_status = availability.doctor_day_status(slots)
-    open_days = (day_status.filter(F.col("status") == "available")
-                 .select("doctor_name", parse_day(F.col("date")).alias("_d"))
-                 .filter(F.col("_d").isNotNull()).dropDuplicates())
+    open_days = (slots.filter(F.coalesce(F.col("is_available"), F.lit(False)))
+                 .select("doctor_name", parse_day(F.col("date_only")).alias("_d"))
+                 .filter(F.col("_d").isNotNull())
+                 .groupBy("doctor_name", "_d").agg(F.count(F.lit(1)).alias("open_slots")))
     misses = by_doctor.filter(F.col("status").isin("fully_booked", "no_schedule")) \
-        .select("seq", "doctor_name", "date", "status", parse_day(F.col("date")).alias("_d")) \
-        .filter(F.col("_d").isNotNull())
+        .select("seq", "doctor_name", "date", parse_day(F.col("date")).alias("_d"))
     epoch = F.datediff(F.col("_d"), F.lit("1970-01-01").cast("date")).cast("bigint")
-    events = misses.select("doctor_name", (-epoch).alias("_k"), F.lit(0).alias("_kind"),
-                           "seq", F.lit(None).cast("bigint").alias("_v")).unionByName(
+    events = misses.filter(F.col("_d").isNotNull()).select(
+        "doctor_name", (-epoch).alias("_k"), F.lit(0).alias("_kind"), "seq",
+        F.lit(None).cast("bigint").alias("_v")).unionByName(
         open_days.select("doctor_name", (-epoch).alias("_k"), F.lit(1).alias("_kind"),
                          F.lit(None).cast("bigint").alias("seq"), (-epoch).alias("_v")))
     scanned = running(events, ["doctor_name"], ["_k", "_kind", "seq"], "_v", "max", "_next",
                       inclusive=False).filter(F.col("_kind") == 0)
     next_day = F.date_add(F.lit("1970-01-01").cast("date"), (-F.col("_next")).cast("int"))
-    found = scanned.select("seq", F.when(F.col("_next").isNotNull(),
-                                         F.date_format(next_day, "dd-MM-yyyy")).alias("next_open_date"))
-    return misses.drop("_d").join(found, "seq", "left")
+    found = scanned.select("seq", "doctor_name", next_day.alias("_nd")) \
+        .filter(F.col("_nd").isNotNull())
+    counts = open_days.withColumnRenamed("_d", "_nd")
+    found = found.join(counts, ["doctor_name", "_nd"], "left").select("seq", "_nd", "open_slots")
+    out = misses.join(found, "seq", "left")
+    return out.select(
+        "seq", "doctor_name", "date",
+        F.date_format(F.col("_nd"), "dd-MM-yyyy").alias("next_date"),
+        F.coalesce(F.col("open_slots"), F.lit(0)).cast("bigint").alias("open_slots"))
 
 
 def unserved_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Doctor-days that lookups ask about but that offer nothing open, ranked by demand."""
+    """Doctor-days that lookups ask about but that offer nothing open, with their demand."""
     _, by_doctor, _ = _answers(spark, data_dir)
     misses = by_doctor.filter(F.col("status").isin("fully_booked", "no_schedule"))
-    per = misses.groupBy("doctor_name", "date", "status").agg(F.count(F.lit(1)).alias("requests"))
-    ranked = rank_within(per.withColumn("_neg", -F.col("requests")), [],
-                         ["_neg", "doctor_name", "date"], name="rank")
-    return ranked.drop("_neg")
+    return misses.groupBy("doctor_name", "date").agg(
+        F.count(F.when(F.col("status") == "fully_booked", True)).alias("fully_booked"),
+        F.count(F.when(F.col("status") == "no_schedule", True)).alias("no_schedule"),
+        F.count_distinct("id_number").alias("patients"))

@@ -7,14 +7,21 @@ from pyspark.sql import functions as F
 
 from chairside.operators import availability, replies
 from chairside.plans import inputs
-from chairside.session import new_work_dir
+from chairside.session import new_work_dir, stage
 from chairside.sources import slot_file
 from chairside.sources.tables import read_table, table_path
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every distinct request with its first failing check, or 'valid'."""
-    return inputs.validated(spark, data_dir).select("seq", "op", "status")
+    """Every distinct request with its first failing check, or 'valid'.
+
+    Invalid requests are written, whole and with their status, to a
+    quarantine folder.
+    """
+    checked = stage(inputs.validated(spark, data_dir), "validated-requests")
+    checked.filter(F.col("status") != "valid").drop("doctor") \
+        .write.parquet(new_work_dir(spark, "request-quarantine"))
+    return checked.select("seq", "op", "status")
 
 
 def ingest_slot_file(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +66,8 @@ def answer_doctor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     ans = availability.answer_by_doctor(
         inputs.validated(spark, data_dir),
         availability.doctor_day_status(inputs.slots(spark, data_dir)))
-    return ans.withColumn("reply", replies.doctor_reply(
-        F.col("status"), F.col("doctor_name"), F.col("date"), F.col("times")))
+    return ans.select("seq", "status", "doctor_name", "date", "times", replies.doctor_reply(
+        F.col("status"), F.col("doctor_name"), F.col("date"), F.col("times")).alias("reply"))
 
 
 def answer_specialization_availability(spark: SparkSession, data_dir: str) -> DataFrame:

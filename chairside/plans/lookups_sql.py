@@ -5,7 +5,7 @@ the job of the same name in lookups returns.
 """
 
 from chairside.operators.validate import VALIDATED_REQUESTS_SQL
-from chairside.plans.slot_reports_sql import SLOTS_SQL
+from chairside.plans.slot_reports_sql import _D, SLOTS_SQL
 
 # Upper-case the first letter of each space-separated word, lower-case the rest.
 _TITLE = ("array_to_string(list_transform(string_split({0}, ' '), "
@@ -105,3 +105,31 @@ FROM ({ANSWER_SPECIALIZATION_AVAILABILITY_SQL})
 """
 
 AVAILABILITY_CALENDAR_SQL = SPECIALIZATION_CALENDAR_SQL
+
+SUGGEST_NEXT_OPEN_DATE_SQL = f"""
+WITH a AS ({ANSWER_DOCTOR_AVAILABILITY_SQL}),
+m AS (SELECT seq, doctor_name, date,
+             CASE WHEN regexp_full_match(date, {_D})
+                  THEN CAST(try_strptime(date, '%d-%m-%Y') AS DATE) END AS d
+      FROM a WHERE status IN ('fully_booked', 'no_schedule')),
+o AS (SELECT doctor_name, CAST(try_strptime(date_only, '%d-%m-%Y') AS DATE) AS d,
+             count(*) AS open_slots
+      FROM ({SLOTS_SQL})
+      WHERE is_available AND regexp_full_match(date_only, {_D})
+        AND try_strptime(date_only, '%d-%m-%Y') IS NOT NULL
+      GROUP BY ALL),
+n AS (SELECT m.seq, min(o.d) AS nd FROM m JOIN o ON o.doctor_name = m.doctor_name AND o.d > m.d
+      GROUP BY m.seq)
+SELECT m.seq, m.doctor_name, m.date, strftime(n.nd, '%d-%m-%Y') AS next_date,
+       coalesce(o.open_slots, 0) AS open_slots
+FROM m LEFT JOIN n USING (seq) LEFT JOIN o ON o.doctor_name = m.doctor_name AND o.d = n.nd
+"""
+
+UNSERVED_DEMAND_SQL = f"""
+WITH v AS ({VALIDATED_REQUESTS_SQL}), a AS ({ANSWER_DOCTOR_AVAILABILITY_SQL})
+SELECT a.doctor_name, a.date, count(*) FILTER (WHERE a.status = 'fully_booked') AS fully_booked,
+       count(*) FILTER (WHERE a.status = 'no_schedule') AS no_schedule,
+       count(DISTINCT v.id_number) AS patients
+FROM a JOIN v USING (seq) WHERE a.status IN ('fully_booked', 'no_schedule')
+GROUP BY a.doctor_name, a.date
+"""

@@ -6,8 +6,9 @@ import duckdb
 import pytest
 
 from chairside.operators.validate import VALIDATE_REQUESTS_SQL
-from chairside.plans import (chat, chat_sql, lookups, lookups_sql, request_reports,
-                             request_reports_sql, slot_reports, slot_reports_sql)
+from chairside.plans import (chat, chat_sql, lookup_reports, lookups, lookups_sql,
+                             request_reports, request_reports_sql, slot_reports,
+                             slot_reports_sql)
 
 TABLES = ["specialties", "doctor_roster", "appointment_slots", "booking_requests",
           "chat_envelopes", "chat_messages", "route_decisions"]
@@ -74,6 +75,11 @@ CASES = {
     "router_rule_agreement": (chat.router_rule_agreement, chat_sql.ROUTER_RULE_AGREEMENT_SQL),
     "transcript_gaps_and_repeats": (chat.transcript_gaps_and_repeats,
                                     chat_sql.TRANSCRIPT_GAPS_AND_REPEATS_SQL),
+    "suggest_next_open_date": (lookup_reports.suggest_next_open_date,
+                               lookups_sql.SUGGEST_NEXT_OPEN_DATE_SQL),
+    "unserved_demand": (lookup_reports.unserved_demand, lookups_sql.UNSERVED_DEMAND_SQL),
+    "availability_calendar": (lookups.availability_calendar,
+                              lookups_sql.AVAILABILITY_CALENDAR_SQL),
 }
 
 
