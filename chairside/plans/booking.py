@@ -159,3 +159,39 @@ def slot_state_as_of(spark: SparkSession, data_dir: str,
         else changes.filter(F.lit(False))
     result = run_log(inputs.slots(spark, data_dir), upto)
     return result.slots.select("slot_seq", "date_slot", "doctor_name", "is_available", "patient_id")
+
+
+def waitlist_rollover_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve by-specialization requests in seq order with the earliest open key on or after their date."""
+    from chairside.functions.dates import parse_day
+    from chairside.functions.text import is_patient_id
+    from chairside.operators import waitlist
+
+    v = inputs.validated(spark, data_dir).filter(F.col("op") == "by_specialization")
+    day = F.datediff(parse_day(F.col("slot")), F.lit("1970-01-01").cast("date")).cast("int")
+    pre = (F.when(F.col("status") != "valid", F.col("status"))
+           .when(~is_patient_id(F.col("id_number")), "invalid_id")
+           .when(day.isNull(), "invalid_date"))
+    checked = stage(v.select("seq", "specialization", "id_number", day.alias("lb"),
+                             pre.alias("_pre")), "waitlist-requests")
+    good = checked.filter(F.col("_pre").isNull())
+    slots = inputs.slots(spark, data_dir)
+    result = stage(waitlist.assign(slots, good), "waitlist-result")
+    won = (result.filter(F.col("date_slot").isNotNull())
+           .groupBy(F.col("doctor_name").alias("_d"), F.col("date_slot").alias("_s"))
+           .agg(F.min_by("id_number", "seq").alias("_win_id")))
+    joined = slots.join(won, (slots["doctor_name"] == won["_d"]) & (slots["date_slot"] == won["_s"]),
+                        "left")
+    hit = F.col("_win_id").isNotNull() & F.coalesce(F.col("is_available"), F.lit(False))
+    updated = joined.select(*[
+        F.when(hit, F.lit(False)).otherwise(F.col("is_available")).alias(c) if c == "is_available"
+        else F.when(hit, F.col("_win_id")).otherwise(F.col("patient_id")).alias(c)
+        if c == "patient_id" else slots[c]
+        for c in slots.columns])
+    updated.write.parquet(new_work_dir(spark, "waitlist-slots"))
+    done = result.select("seq", F.when(F.col("date_slot").isNotNull(), "assigned")
+                         .otherwise("unassigned").alias("status"), "doctor_name", "date_slot")
+    bad = checked.filter(F.col("_pre").isNotNull()).select(
+        "seq", F.col("_pre").alias("status"), F.lit(None).cast("string").alias("doctor_name"),
+        F.lit(None).cast("string").alias("date_slot"))
+    return done.unionByName(bad)

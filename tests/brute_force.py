@@ -50,3 +50,24 @@ def _cancel(rows, pid):
     for r in held:
         r["is_available"], r["patient_id"] = True, None
     return "cancelled"
+
+
+def waitlist_rows(keys: list[tuple], requests: list[tuple]) -> dict:
+    """keys: (specialization, day, doctor_name, first_seq, date_slot);
+    requests: (seq, specialization, lb_day). Each request in seq order takes
+    the first remaining key of its specialization on or after its day."""
+    remaining = sorted(keys, key=lambda k: (k[0], k[1], k[2], k[3]))
+    taken = set()
+    out = {}
+    for seq, spec, lb in sorted(requests):
+        pick = None
+        for k in remaining:
+            if k[0] == spec and k[1] >= lb and k not in taken:
+                pick = k
+                break
+        if pick is None:
+            out[seq] = None
+        else:
+            taken.add(pick)
+            out[seq] = (pick[2], pick[4])
+    return out
