@@ -120,3 +120,22 @@ FROM chat_messages GROUP BY conv_id
 HAVING max(turn) + 1 - count(DISTINCT turn) > 0 OR count(*) - count(DISTINCT turn) > 0
        OR NOT coalesce(bool_or(turn = 0), false)
 """
+
+DOCTOR_MENTIONS_SQL = f"""
+WITH m AS ({_MESSAGES}),
+n AS (SELECT conv_id, lower(regexp_replace(x, '^[{_WS}]+|[{_WS}]+$', '', 'g')) AS doctor_name
+      FROM (SELECT conv_id, unnest(regexp_extract_all(content,
+                   'Dr\\.[{_WS}]+([A-Za-z{_WS}]+)', 1)) AS x
+            FROM m WHERE name = 'information_node' AND content IS NOT NULL))
+SELECT doctor_name, count(*) AS mentions, count(DISTINCT conv_id) AS conversations
+FROM n WHERE doctor_name <> '' GROUP BY doctor_name
+"""
+
+INVALID_EXTRACTED_TIMES_SQL = f"""
+SELECT conv_id, doctor_name, date, time, time_ok, date_ok FROM (
+  SELECT *, coalesce(TRY_CAST(split_part(time, ':', 1) AS INTEGER) <= 23
+                     AND TRY_CAST(split_part(time, ':', 2) AS INTEGER) <= 59, false) AS time_ok,
+            try_strptime(date, '%d-%m-%Y') IS NOT NULL AS date_ok
+  FROM ({EXTRACT_BOOKING_DETAILS_SQL}) WHERE complete)
+WHERE NOT time_ok OR NOT date_ok
+"""

@@ -133,3 +133,20 @@ SELECT a.doctor_name, a.date, count(*) FILTER (WHERE a.status = 'fully_booked')
 FROM a JOIN v USING (seq) WHERE a.status IN ('fully_booked', 'no_schedule')
 GROUP BY a.doctor_name, a.date
 """
+
+LOOKUP_TO_BOOKING_CONVERSION_SQL = f"""
+WITH v AS ({VALIDATED_REQUESTS_SQL}),
+a AS (SELECT seq, status FROM ({ANSWER_DOCTOR_AVAILABILITY_SQL})
+      UNION ALL SELECT seq, status FROM ({ANSWER_SPECIALIZATION_AVAILABILITY_SQL})),
+l AS (SELECT a.seq, v.op, v.id_number, v.received_at FROM a JOIN v USING (seq)
+      WHERE a.status = 'available' AND v.id_number IS NOT NULL),
+b AS (SELECT seq, id_number, received_at FROM v WHERE op = 'book' AND status = 'valid'),
+c AS (SELECT l.op, l.seq, bool_or(b.seq IS NOT NULL) AS conv
+      FROM l LEFT JOIN b ON b.id_number = l.id_number AND b.seq > l.seq
+                        AND b.received_at >= l.received_at
+                        AND b.received_at <= l.received_at + INTERVAL 3600 SECOND
+      GROUP BY l.op, l.seq)
+SELECT op, count(*) AS lookups, count(*) FILTER (WHERE conv) AS converted,
+       CAST(count(*) FILTER (WHERE conv) AS DOUBLE) / count(*) AS rate
+FROM c GROUP BY op
+"""

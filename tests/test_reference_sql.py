@@ -6,7 +6,8 @@ import duckdb
 import pytest
 
 from chairside.operators.validate import VALIDATE_REQUESTS_SQL
-from chairside.plans import (chat, chat_sql, lookup_reports, lookups, lookups_sql,
+from chairside.plans import (booking, booking_sql, chat, chat_sql, lookup_reports, lookups,
+                             lookups_sql,
                              request_reports, request_reports_sql, slot_reports,
                              slot_reports_sql)
 
@@ -80,6 +81,15 @@ CASES = {
     "unserved_demand": (lookup_reports.unserved_demand, lookups_sql.UNSERVED_DEMAND_SQL),
     "availability_calendar": (lookups.availability_calendar,
                               lookups_sql.AVAILABILITY_CALENDAR_SQL),
+    "lookup_to_booking_conversion": (lookup_reports.lookup_to_booking_conversion,
+                                     lookups_sql.LOOKUP_TO_BOOKING_CONVERSION_SQL),
+    "book_requests": (booking.book_requests, booking_sql.BOOK_REQUESTS_SQL),
+    "cancel_requests": (booking.cancel_requests, booking_sql.CANCEL_REQUESTS_SQL),
+    "check_and_book_by_specialization": (booking.check_and_book_by_specialization,
+                                         booking_sql.CHECK_AND_BOOK_BY_SPECIALIZATION_SQL),
+    "doctor_mentions": (chat.doctor_mentions, chat_sql.DOCTOR_MENTIONS_SQL),
+    "invalid_extracted_times": (chat.invalid_extracted_times,
+                                chat_sql.INVALID_EXTRACTED_TIMES_SQL),
 }
 
 
