@@ -93,7 +93,7 @@ def reschedule_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_and_book_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the n-th open slot of a specialization-day for its n-th request."""
-    lookups = inputs.validated(spark, data_dir).filter(F.col("op") == "by_specialization") \
+    lookups = inputs.validated(spark, data_dir, []).filter(F.col("op") == "by_specialization") \
         .select("seq", "status", "specialization", "slot", "id_number")
     outcomes, updated = updates.check_and_book(inputs.slots(spark, data_dir), lookups)
     updated.write.parquet(new_work_dir(spark, "check-and-book-slots"))
@@ -167,7 +167,7 @@ def waitlist_rollover_assignment(spark: SparkSession, data_dir: str) -> DataFram
     from chairside.functions.text import is_patient_id
     from chairside.operators import waitlist
 
-    v = inputs.validated(spark, data_dir).filter(F.col("op") == "by_specialization")
+    v = inputs.validated(spark, data_dir, []).filter(F.col("op") == "by_specialization")
     day = F.datediff(parse_day(F.col("slot")), F.lit("1970-01-01").cast("date")).cast("int")
     pre = (F.when(F.col("status") != "valid", F.col("status"))
            .when(~is_patient_id(F.col("id_number")), "invalid_id")

@@ -22,24 +22,47 @@ QUANTILE_ACCURACY = 10_000
 TOP_DOCTORS = 20
 
 
+# Groups whose sketch estimate is below this are recounted exactly: small
+# counts must be exact to within one, which a sketch does not promise.
+EXACT_BELOW = 200
+
+
+def distinct_estimate(df: DataFrame, group: F.Column, value: str, name: str) -> DataFrame:
+    """Distinct ``value`` per group: a sketch for large groups, exact for small ones.
+
+    Every group gets a HyperLogLog++ estimate (fixed-size state, map-side
+    merge); groups estimated below EXACT_BELOW are recounted from their
+    distinct (group, value) pairs, which are few by construction.
+    """
+    keyed = df.select(group.alias("_g"), F.col(value).alias("_v"))
+    est = keyed.groupBy("_g").agg(
+        F.approx_count_distinct("_v", DISTINCT_RSD).alias("_est"))
+    small = est.filter(F.col("_est") < EXACT_BELOW).select("_g")
+    exact = (keyed.join(small, keyed["_g"].eqNullSafe(small["_g"]), "left_semi")
+             .distinct().groupBy("_g").agg(F.count(F.lit(1)).alias("_exact")))
+    out = est.join(exact, "_g", "left")
+    return out.select(F.col("_g").alias("_group"),
+                      F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name))
+
+
 def approx_daily_distinct_requesters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patient ids per client day."""
     r = read_table(spark, data_dir, "booking_requests").filter(F.col("id_number").isNotNull())
-    return r.groupBy(F.to_date("received_at").alias("day")).agg(
-        F.approx_count_distinct("id_number", DISTINCT_RSD).cast("double").alias("patients_est"))
+    return distinct_estimate(r, F.to_date("received_at"), "id_number", "patients_est") \
+        .withColumnRenamed("_group", "day")
 
 
 def approx_distinct_patients_by_doctor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct patients per doctor name as stored."""
     r = read_table(spark, data_dir, "booking_requests").filter(
         F.col("doctor_name").isNotNull() & F.col("id_number").isNotNull())
-    return r.groupBy("doctor_name").agg(
-        F.approx_count_distinct("id_number", DISTINCT_RSD).cast("double").alias("patients_est"))
+    return distinct_estimate(r, F.col("doctor_name"), "id_number", "patients_est") \
+        .withColumnRenamed("_group", "doctor_name")
 
 
 def approx_lead_time_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per op, the count and approximate 50/90/99th percentiles of days asked ahead."""
-    v = inputs.validated(spark, data_dir).filter(F.col("status") == "valid")
+    v = inputs.validated(spark, data_dir, ["received_at"]).filter(F.col("status") == "valid")
     day = parse_day(F.substring("slot", 1, 10))
     lead = F.datediff(day, F.to_date("received_at"))
     leads = v.select("op", lead.alias("lead")).filter(F.col("lead").isNotNull())
@@ -56,7 +79,7 @@ def approx_top_requested_doctors(spark: SparkSession, data_dir: str) -> DataFram
     Counting per doctor is an ordinary map-side-combined aggregate, so the
     counts are exact; the report keeps the top entries.
     """
-    r = inputs.requests(spark, data_dir).filter(F.col("doctor_name").isNotNull())
+    r = inputs.requests(spark, data_dir, ["doctor_name"]).filter(F.col("doctor_name").isNotNull())
     counts = r.groupBy(text.normalize_name(F.col("doctor_name")).alias("doctor_name")) \
         .agg(F.count(F.lit(1)).cast("double").alias("requests_est"))
     return counts.orderBy(F.desc("requests_est"), "doctor_name").limit(TOP_DOCTORS)

@@ -14,13 +14,30 @@ def slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_slots(read_table(spark, data_dir, "appointment_slots"))
 
 
-def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The request log, one row per seq."""
-    return distinct_requests(read_table(spark, data_dir, "booking_requests"))
+# Columns validation reads; seq keeps rows of different requests apart.
+VALIDATION_COLUMNS = ["seq", "op", "doctor_name", "specialization", "slot", "new_slot", "id_number"]
 
 
-def validated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct requests with their validation ``status`` and matched ``doctor``."""
-    return validate_requests(requests(spark, data_dir),
+def requests(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """The request log, one row per seq, optionally only some columns.
+
+    Copies of a seq are whole-row copies, so de-duplicating a projection that
+    keeps seq still leaves one row per seq, and the scan reads only the
+    projected columns.
+    """
+    table = read_table(spark, data_dir, "booking_requests")
+    if columns is not None:
+        table = table.select(*dict.fromkeys(["seq", *columns]))
+    return distinct_requests(table)
+
+
+def validated(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Distinct requests with their validation ``status`` and matched ``doctor``.
+
+    ``columns`` adds request columns beyond those validation needs (for
+    example received_at); by default every column is kept.
+    """
+    cols = None if columns is None else [*VALIDATION_COLUMNS, *columns]
+    return validate_requests(requests(spark, data_dir, cols),
                              read_table(spark, data_dir, "doctor_roster"),
                              read_table(spark, data_dir, "specialties"))

@@ -14,7 +14,7 @@ CONVERSION_WINDOW_SECONDS = 3600
 
 
 def _answers(spark: SparkSession, data_dir: str):
-    validated = inputs.validated(spark, data_dir)
+    validated = inputs.validated(spark, data_dir, ["received_at"])
     slots = inputs.slots(spark, data_dir)
     by_doctor = availability.answer_by_doctor(validated, availability.doctor_day_status(slots))
     by_spec = availability.answer_by_specialization(

@@ -64,7 +64,7 @@ def availability_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_doctor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every by_doctor request, with the reply sentence."""
     ans = availability.answer_by_doctor(
-        inputs.validated(spark, data_dir),
+        inputs.validated(spark, data_dir, []),
         availability.doctor_day_status(inputs.slots(spark, data_dir)))
     return ans.select("seq", "status", "doctor_name", "date", "times", replies.doctor_reply(
         F.col("status"), F.col("doctor_name"), F.col("date"), F.col("times")).alias("reply"))
@@ -73,7 +73,7 @@ def answer_doctor_availability(spark: SparkSession, data_dir: str) -> DataFrame:
 def answer_specialization_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every by_specialization request with the per-doctor listing."""
     return availability.answer_by_specialization(
-        inputs.validated(spark, data_dir),
+        inputs.validated(spark, data_dir, []),
         availability.specialization_calendar(inputs.slots(spark, data_dir)))
 
 

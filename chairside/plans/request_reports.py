@@ -17,13 +17,13 @@ LATE_AFTER_SECONDS = 3600
 
 def request_rejection_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per (op as stored, validation status)."""
-    return inputs.validated(spark, data_dir).groupBy("op", "status") \
+    return inputs.validated(spark, data_dir, []).groupBy("op", "status") \
         .agg(F.count(F.lit(1)).alias("requests"))
 
 
 def patient_request_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per patient id: requests by kind and how many failed validation."""
-    v = inputs.validated(spark, data_dir).filter(F.col("id_number").isNotNull())
+    v = inputs.validated(spark, data_dir, []).filter(F.col("id_number").isNotNull())
 
     def n(cond):
         return F.count(F.when(cond, True))
@@ -39,7 +39,7 @@ def patient_request_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_request_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per hour of client time and op; late rows count in their own hour."""
-    r = inputs.requests(spark, data_dir)
+    r = inputs.requests(spark, data_dir, ["received_at", "op"])
     return r.groupBy(F.date_trunc("hour", "received_at").alias("hour"), "op") \
         .agg(F.count(F.lit(1)).alias("requests"))
 
@@ -57,7 +57,7 @@ def out_of_order_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     The running maximum of received_at over smaller seqs is an ordered scan
     over the whole log, computed in parallel (operators.ranking.running).
     """
-    r = inputs.requests(spark, data_dir).select("seq", "received_at")
+    r = inputs.requests(spark, data_dir, ["received_at"])
     scanned = running(r, [], ["seq"], "received_at", "max", "_prior", inclusive=False)
     lag = F.col("_prior").cast("double") - F.col("received_at").cast("double")
     return scanned.filter(lag > LATE_AFTER_SECONDS).select(
@@ -71,8 +71,8 @@ def patient_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     row n to row n-1 gives the gap; a running count of session starts names
     the session. All steps are joins on (patient, number) or parallel scans.
     """
-    r = inputs.requests(spark, data_dir).filter(F.col("id_number").isNotNull()) \
-        .select("seq", "received_at", "op", "id_number")
+    r = inputs.requests(spark, data_dir, ["received_at", "op", "id_number"]) \
+        .filter(F.col("id_number").isNotNull())
     ranked = rank_within(r, ["id_number"], ["received_at", "seq"], name="_n")
     prev = ranked.select(F.col("id_number").alias("_pid"), (F.col("_n") + 1).alias("_pn"),
                          F.col("received_at").alias("_prev_at"))
@@ -94,7 +94,7 @@ def patient_request_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def specialization_demand_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid by-specialization lookups per specialization and ISO weekday asked about."""
-    v = inputs.validated(spark, data_dir).filter(
+    v = inputs.validated(spark, data_dir, []).filter(
         (F.col("op") == "by_specialization") & (F.col("status") == "valid"))
     day = parse_day(F.col("slot"))
     return (v.withColumn("_day", day).filter(F.col("_day").isNotNull())

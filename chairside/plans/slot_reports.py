@@ -157,7 +157,7 @@ def capacity_vs_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     s = inputs.slots(spark, data_dir).filter(_is(True) & F.col("specialization").isNotNull())
     supply = s.groupBy("specialization", F.col("date_only").alias("date")) \
         .agg(F.count(F.lit(1)).alias("open_slots"))
-    books = inputs.validated(spark, data_dir).filter(
+    books = inputs.validated(spark, data_dir, []).filter(
         (F.col("op") == "book") & (F.col("status") == "valid"))
     specs = broadcast_if_small(read_table(spark, data_dir, "doctor_roster")
                                .select("doctor_name", "specialization").dropDuplicates())
