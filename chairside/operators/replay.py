@@ -233,6 +233,8 @@ def plan_rounds(changes: DataFrame, max_group_requests: int) -> tuple[DataFrame,
     count bounds every doctor's share, and buckets are packed greedily into
     rounds. Only one row per bucket reaches the driver.
     """
+    if changes.count() <= max_group_requests:
+        return changes.withColumn("_round", F.lit(0)), 1
     top = changes.groupBy("doctor_name").count().agg(
         F.max("count").alias("m"), F.sum("count").alias("n"),
     ).first()

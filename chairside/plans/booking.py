@@ -68,7 +68,8 @@ def apply_booking_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the book requests: the earliest valid request per open key wins."""
-    validated = inputs.validated(spark, data_dir)
+    validated = stage(inputs.validated(spark, data_dir).filter(F.col("op") == "book")
+                      .select(*REQUEST_COLUMNS, "status"), "book-requests")
     valid, invalid = _split(validated, ["book"])
     statuses, updated = updates.book_first_wins(inputs.slots(spark, data_dir), valid)
     updated.write.parquet(new_work_dir(spark, "book-slots"))
@@ -77,7 +78,8 @@ def book_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cancel_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply only the cancel requests: free slots held by the named patient."""
-    validated = inputs.validated(spark, data_dir)
+    validated = stage(inputs.validated(spark, data_dir).filter(F.col("op") == "cancel")
+                      .select(*REQUEST_COLUMNS, "status"), "cancel-requests")
     valid, invalid = _split(validated, ["cancel"])
     statuses, updated = updates.cancel_first_wins(inputs.slots(spark, data_dir), valid)
     updated.write.parquet(new_work_dir(spark, "cancel-slots"))
@@ -93,8 +95,9 @@ def reschedule_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_and_book_by_specialization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Book the n-th open slot of a specialization-day for its n-th request."""
-    lookups = inputs.validated(spark, data_dir, []).filter(F.col("op") == "by_specialization") \
-        .select("seq", "status", "specialization", "slot", "id_number")
+    lookups = stage(inputs.validated(spark, data_dir, []).filter(F.col("op") == "by_specialization")
+                    .select("seq", "status", "specialization", "slot", "id_number"),
+                    "check-and-book-requests")
     outcomes, updated = updates.check_and_book(inputs.slots(spark, data_dir), lookups)
     updated.write.parquet(new_work_dir(spark, "check-and-book-slots"))
     return outcomes
