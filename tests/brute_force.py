@@ -1,4 +1,4 @@
-"""Row-by-row reference implementations used to check the Spark jobs.
+"""Row-by-row implementations of the definitions, used to check the Spark jobs.
 
 They follow the booking functions literally: one request at a time over a
 list of slot rows. They are for small test inputs only.

@@ -69,3 +69,20 @@ def test_open_row_without_time_is_an_error(spark, roster, specialties):
     a1, a2 = _answers(spark, roster, specialties, slots, rows)
     assert a1.first().status == "error"
     assert a2.first().status == "error"
+
+
+def test_check_and_book_golden(spark, roster, specialties, golden_slots):
+    from chairside.operators import updates
+    rows = [(i, "by_specialization", None, "general_dentist", "08-08-2024", None, 1000000 + i)
+            for i in range(1, 6)]
+    v = validate_requests(make_requests(spark, rows), roster, specialties)
+    outcomes, table = updates.check_and_book(
+        golden_slots, v.select("seq", "status", "specialization", "slot", "id_number"))
+    got = {r.seq: (r.status, r.doctor_name, r.date_slot) for r in outcomes.collect()}
+    assert got == {1: ("booked", "emily johnson", "08-08-2024 12:00"),
+                   2: ("booked", "emily johnson", "08-08-2024 00:30"),
+                   3: ("booked", "john doe", "08-08-2024 20:00"),
+                   4: ("booked", "john doe", "08-08-2024 08:00"),
+                   5: ("fully_booked", None, None)}
+    held = {r.slot_seq: r.patient_id for r in table.collect() if r.is_available is False}
+    assert held == {3: 1000001, 4: 1000002, 0: 1000003, 1: 1000004, 2: 1000097, 5: 1000082}

@@ -19,10 +19,16 @@ def test_first_failure_wins(spark, roster, specialties):
         (11, "book", "john doe", None, "08-08-2024 08:00", None, 100000000),
         (12, "by_specialization", None, "orthodontist", "08-08-2024\n", None, None),
         (13, "cancel", None, None, "08-08-2024 08:00", None, 1000000),
+        (14, "book", "john doe", None, "08-08-2024 08:00", None, 999999),
+        (15, "book", "john doe", None, "08-08-2024 08:00", None, 1000000),
+        (16, "book", "john doe", None, "08-08-2024 08:00", None, 99999999),
+        (17, "cancel", "john doe", None, "08-08-2024 08:00", None, None),
+        (18, "by_doctor", "\u00a0jane smith\t", None, "08-08-2024", None, None),
     ]
     got = {r.seq: r.status for r in
            validate_requests(make_requests(spark, rows), roster, specialties).collect()}
     assert got == {1: "invalid_doctor", 2: "invalid_date", 3: "invalid_specialization",
                    4: "valid", 5: "invalid_doctor", 6: "invalid_id", 7: "invalid_date",
                    8: "invalid_op", 9: "invalid_op", 10: "valid", 11: "invalid_id",
-                   12: "invalid_date", 13: "invalid_doctor"}
+                   12: "invalid_date", 13: "invalid_doctor", 14: "invalid_id", 15: "valid",
+                   16: "valid", 17: "invalid_id", 18: "valid"}
