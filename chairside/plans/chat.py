@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -245,4 +246,6 @@ def route_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
                "rules_accuracy": acc["rules"]}
     spark.createDataFrame([(json.dumps(metrics),)], "value string") \
         .write.text(f"{out}/metrics")
+    logging.getLogger(__name__).info("router test accuracy %s (model saved to %s/model)",
+                                     metrics, out)
     return result.select("conv_id", "turn", "predicted")
