@@ -42,5 +42,9 @@ def answer_lookup_stream(spark: SparkSession, source_dir: str, pattern: str, slo
 
     query = (stream.writeStream.foreachBatch(batch_folder_writer(sink, answer))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_until_caught_up(query)
+    try:
+        run_until_caught_up(query)
+    finally:
+        day_status.unpersist()
+        calendar.unpersist()
     return spark.read.parquet(sink)
