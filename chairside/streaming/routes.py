@@ -42,6 +42,7 @@ STATE_SCHEMA = T.StructType([
 
 
 def _count(key, batches, state):
+    """Label one conversation's newly arrived messages; lists, not frames, per row."""
     if state.hasTimedOut:
         state.remove()
         return
@@ -50,20 +51,26 @@ def _count(key, batches, state):
         first, has_first, info, booking, last_ms = state.get
     else:
         first, has_first, info, booking, last_ms = None, False, 0, 0, 0
-    rows = pd.concat(list(batches), ignore_index=True).sort_values("turn")
-    out = []
-    for r in rows.itertuples(index=False):
-        content = None if pd.isna(r.content) else r.content
-        name = None if pd.isna(r.name) else r.name
+    rows = []
+    for pdf in batches:
+        rows.extend(zip(pdf["turn"].tolist(), pdf["name"].tolist(), pdf["content"].tolist(),
+                        pdf["sent_at"].tolist()))
+    rows.sort(key=lambda r: r[0])
+    out = {f.name: [] for f in COUNTED_SCHEMA.fields}
+    for turn, name, content, sent_at in rows:
+        name = name if isinstance(name, str) else None
+        content = content if isinstance(content, str) else None
         if not has_first:
             first, has_first = content, True
         info += name == INFO
         booking += name == BOOKING
-        out.append((conv_id, int(r.turn), name, content, first, int(info), int(booking)))
-        last_ms = max(last_ms, int(pd.Timestamp(r.sent_at).value // 1_000_000))
+        for col, value in zip(out, (conv_id, int(turn), name, content, first, int(info),
+                                    int(booking))):
+            out[col].append(value)
+        last_ms = max(last_ms, int(pd.Timestamp(sent_at).value // 1_000_000))
     state.update((first, has_first, int(info), int(booking), last_ms))
     state.setTimeoutTimestamp(last_ms + IDLE_MS)
-    yield pd.DataFrame(out, columns=[f.name for f in COUNTED_SCHEMA.fields])
+    yield pd.DataFrame(out)
 
 
 def label_route_stream(spark: SparkSession, source_dir: str, pattern: str, sink: str,
