@@ -139,3 +139,54 @@ SELECT conv_id, doctor_name, date, time, time_ok, date_ok FROM (
   FROM ({EXTRACT_BOOKING_DETAILS_SQL}) WHERE complete)
 WHERE NOT time_ok OR NOT date_ok
 """
+
+INGEST_CHAT_ENVELOPES_SQL = r"""
+WITH e AS (
+  SELECT envelope_id, body,
+         json_valid(body) AS ok,
+         CASE WHEN json_valid(body) THEN json_type(body) END AS kind,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.id_number') END AS id_kind,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.id_number') END AS id_text,
+         CASE WHEN json_valid(body) THEN json_type(body, '$.messages') END AS msg_kind,
+         CASE WHEN json_valid(body) THEN json_extract_string(body, '$.messages') END AS msg
+  FROM chat_envelopes),
+i AS (
+  SELECT *, CASE
+      WHEN id_kind IN ('BIGINT', 'UBIGINT', 'INTEGER') THEN TRY_CAST(id_text AS BIGINT)
+      WHEN id_kind = 'VARCHAR' AND regexp_full_match(id_text, '[+-]?[0-9]+')
+        THEN TRY_CAST(id_text AS BIGINT)
+      WHEN id_kind IN ('DOUBLE', 'HUGEINT', 'UHUGEINT')
+           AND TRY_CAST(id_text AS DOUBLE) = floor(TRY_CAST(id_text AS DOUBLE))
+        THEN TRY_CAST(TRY_CAST(id_text AS DOUBLE) AS BIGINT)
+    END AS id_value
+  FROM e),
+s AS (
+  SELECT *, CASE WHEN body IS NULL THEN 'no_body'
+                 WHEN NOT ok OR kind <> 'OBJECT' THEN 'bad_json'
+                 WHEN id_value IS NULL THEN 'bad_id'
+                 WHEN msg_kind IS NULL OR msg_kind <> 'VARCHAR' THEN 'bad_messages'
+                 ELSE 'accepted' END AS status
+  FROM i)
+SELECT envelope_id, status,
+       CASE WHEN status = 'accepted' THEN id_value END AS id_number,
+       CASE WHEN status = 'accepted' THEN msg END AS content,
+       CASE WHEN status = 'accepted' THEN CAST(0 AS BIGINT) END AS turn,
+       CAST(NULL AS VARCHAR) AS name
+FROM s
+"""
+
+ENVELOPE_REJECTS_SUMMARY_SQL = f"""
+SELECT status, count(*) AS envelopes, CAST(count(*) AS DOUBLE) / sum(count(*)) OVER () AS share
+FROM ({INGEST_CHAT_ENVELOPES_SQL}) GROUP BY status
+"""
+
+ENVELOPES_WITHOUT_TRANSCRIPT_SQL = f"""
+WITH p AS (SELECT envelope_id AS id, status FROM ({INGEST_CHAT_ENVELOPES_SQL})),
+c AS (SELECT DISTINCT conv_id AS id FROM chat_messages)
+SELECT id, CASE WHEN p.status IS NULL THEN 'no_envelope'
+                WHEN p.status = 'accepted' AND c.id IS NULL THEN 'no_transcript'
+                ELSE 'rejected_envelope' END AS problem
+FROM p FULL JOIN c USING (id)
+WHERE p.status IS NULL OR (p.status = 'accepted' AND c.id IS NULL)
+      OR (p.status <> 'accepted' AND c.id IS NOT NULL)
+"""

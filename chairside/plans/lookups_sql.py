@@ -150,3 +150,9 @@ SELECT op, count(*) AS lookups, count(*) FILTER (WHERE conv) AS converted,
        CAST(count(*) FILTER (WHERE conv) AS DOUBLE) / count(*) AS rate
 FROM c GROUP BY op
 """
+
+LOOKUP_STATUSES_SQL = f"""
+SELECT seq, 'by_doctor' AS op, status FROM ({ANSWER_DOCTOR_AVAILABILITY_SQL})
+UNION ALL
+SELECT seq, 'by_specialization' AS op, status FROM ({ANSWER_SPECIALIZATION_AVAILABILITY_SQL})
+"""

@@ -90,6 +90,11 @@ CASES = {
     "doctor_mentions": (chat.doctor_mentions, chat_sql.DOCTOR_MENTIONS_SQL),
     "invalid_extracted_times": (chat.invalid_extracted_times,
                                 chat_sql.INVALID_EXTRACTED_TIMES_SQL),
+    "ingest_chat_envelopes": (chat.ingest_chat_envelopes, chat_sql.INGEST_CHAT_ENVELOPES_SQL),
+    "envelope_rejects_summary": (chat.envelope_rejects_summary,
+                                 chat_sql.ENVELOPE_REJECTS_SUMMARY_SQL),
+    "envelopes_without_transcript": (chat.envelopes_without_transcript,
+                                     chat_sql.ENVELOPES_WITHOUT_TRANSCRIPT_SQL),
 }
 
 
