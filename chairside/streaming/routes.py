@@ -6,7 +6,8 @@ the keyword routing rules (operators.transcripts.route_rules) applied after
 the stateful step as ordinary column expressions. Messages of a conversation
 are taken in turn order within a batch and in arrival order across batches.
 A conversation's state is dropped once event time passes its last message by
-the idle horizon.
+the idle horizon. Repeated deliveries of a (conv_id, turn) are recognised by
+the state (see _count).
 """
 
 from __future__ import annotations
@@ -38,19 +39,25 @@ STATE_SCHEMA = T.StructType([
     T.StructField("info", T.LongType()),
     T.StructField("booking", T.LongType()),
     T.StructField("last_ms", T.LongType()),
+    T.StructField("last_turn", T.LongType()),
 ])
 
 
 def _count(key, batches, state):
-    """Label one conversation's newly arrived messages; lists, not frames, per row."""
+    """Label one conversation's newly arrived messages.
+
+    Messages of a conversation arrive in ascending turn, so a turn at or
+    below the last one labelled is a repeated delivery and is skipped; no
+    separate de-duplication state is needed.
+    """
     if state.hasTimedOut:
         state.remove()
         return
     conv_id = int(key[0])
     if state.exists:
-        first, has_first, info, booking, last_ms = state.get
+        first, has_first, info, booking, last_ms, last_turn = state.get
     else:
-        first, has_first, info, booking, last_ms = None, False, 0, 0, 0
+        first, has_first, info, booking, last_ms, last_turn = None, False, 0, 0, 0, -1
     rows = []
     for pdf in batches:
         rows.extend(zip(pdf["turn"].tolist(), pdf["name"].tolist(), pdf["content"].tolist(),
@@ -58,29 +65,32 @@ def _count(key, batches, state):
     rows.sort(key=lambda r: r[0])
     out = {f.name: [] for f in COUNTED_SCHEMA.fields}
     for turn, name, content, sent_at in rows:
+        turn = int(turn)
+        if turn <= last_turn:
+            continue
+        last_turn = turn
         name = name if isinstance(name, str) else None
         content = content if isinstance(content, str) else None
         if not has_first:
             first, has_first = content, True
         info += name == INFO
         booking += name == BOOKING
-        for col, value in zip(out, (conv_id, int(turn), name, content, first, int(info),
+        for col, value in zip(out, (conv_id, turn, name, content, first, int(info),
                                     int(booking))):
             out[col].append(value)
         last_ms = max(last_ms, int(pd.Timestamp(sent_at).value // 1_000_000))
-    state.update((first, has_first, int(info), int(booking), last_ms))
+    state.update((first, has_first, int(info), int(booking), last_ms, last_turn))
     state.setTimeoutTimestamp(last_ms + IDLE_MS)
-    yield pd.DataFrame(out)
+    yield pd.DataFrame(out, columns=[f.name for f in COUNTED_SCHEMA.fields])
 
 
 def label_route_stream(spark: SparkSession, source_dir: str, pattern: str, sink: str,
                        checkpoint: str, lateness: str = DEFAULT_LATENESS,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Label arriving messages; repeated (conv_id, turn) rows are dropped."""
+    """Label arriving messages; repeated (conv_id, turn) rows are dropped by the state."""
     stream = (file_stream(spark, source_dir, pattern, schemas.CHAT_MESSAGES,
                           max_files_per_trigger)
-              .withWatermark("sent_at", lateness)
-              .dropDuplicatesWithinWatermark(["conv_id", "turn"]))
+              .withWatermark("sent_at", lateness))
     counted = stream.groupBy("conv_id").applyInPandasWithState(
         _count, COUNTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     nxt, rule = route_rules(
