@@ -58,3 +58,23 @@ def test_booking_stream_restart_equals_replay(spark, sf_small):
     final = {r.slot_seq: (r.is_available, r.patient_id)
              for r in current_slots(slots, rows).collect()}
     assert final == {r.slot_seq: (r.is_available, r.patient_id) for r in whole.slots.collect()}
+
+
+def test_route_label_stream_restart(spark, sf_small):
+    from chairside.plans import chat
+    from chairside.streaming.routes import label_route_stream
+
+    root = f"{checkpoint_root(spark)}/test-routes-{uuid.uuid4().hex[:8]}"
+    msgs = read_table(spark, sf_small, "chat_messages")
+    cut = msgs.agg(F.percentile_approx("sent_at", 0.5)).first()[0]
+    first = msgs.filter(F.col("sent_at") <= F.lit(cut))
+    second = msgs.filter(F.col("sent_at") > F.lit(cut)).unionByName(
+        first.filter(F.col("conv_id") % 5 == 0))
+    _land(first, f"{root}/in")
+    label_route_stream(spark, f"{root}/in", "*.parquet", f"{root}/sink", f"{root}/cp")
+    _land(second, f"{root}/in")
+    got = label_route_stream(spark, f"{root}/in", "*.parquet", f"{root}/sink", f"{root}/cp")
+    want = chat.label_conversation_routes(spark, sf_small)
+    cols = want.columns
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want).count() == 0
