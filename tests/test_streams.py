@@ -78,3 +78,25 @@ def test_route_label_stream_restart(spark, sf_small):
     cols = want.columns
     assert got.count() == want.count()
     assert got.select(*cols).exceptAll(want).count() == 0
+
+
+def test_envelope_stream_restart(spark, sf_small):
+    from chairside.plans import chat
+    from chairside.streaming.envelopes import ingest_envelope_stream
+
+    root = f"{checkpoint_root(spark)}/test-envelopes-{uuid.uuid4().hex[:8]}"
+    env = read_table(spark, sf_small, "chat_envelopes")
+    cut = env.agg(F.percentile_approx("envelope_id", 0.5)).first()[0]
+    _land(env.filter(F.col("envelope_id") <= cut), f"{root}/in")
+    ingest_envelope_stream(spark, f"{root}/in", "*.parquet", f"{root}/out", f"{root}/cp")
+    _land(env.filter(F.col("envelope_id") > cut), f"{root}/in")
+    got = ingest_envelope_stream(spark, f"{root}/in", "*.parquet", f"{root}/out", f"{root}/cp")
+    want = chat.ingest_chat_envelopes(spark, sf_small)
+    cols = want.columns
+    assert got.count() == want.count()
+    assert got.select(*cols).exceptAll(want).count() == 0
+    messages = spark.read.parquet(f"{root}/out/messages")
+    quarantine = spark.read.parquet(f"{root}/out/quarantine")
+    accepted = want.filter(F.col("status") == "accepted")
+    assert messages.count() == accepted.count() == messages.select("conv_id").distinct().count()
+    assert quarantine.count() == want.count() - accepted.count()
