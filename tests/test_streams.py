@@ -100,3 +100,21 @@ def test_envelope_stream_restart(spark, sf_small):
     accepted = want.filter(F.col("status") == "accepted")
     assert messages.count() == accepted.count() == messages.select("conv_id").distinct().count()
     assert quarantine.count() == want.count() - accepted.count()
+
+
+def test_request_count_stream_updates_late_windows(spark, sf_small):
+    from chairside.plans import request_reports
+    from chairside.streaming.request_counts import count_request_windows
+
+    root = f"{checkpoint_root(spark)}/test-counts-{uuid.uuid4().hex[:8]}"
+    log = read_table(spark, sf_small, "booking_requests")
+    cut = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
+    _land(log.filter(F.col("seq") <= cut), f"{root}/in")
+    count_request_windows(spark, f"{root}/in", "*.parquet", f"{root}/sink", f"{root}/cp")
+    # The second arrival carries later rows, late rows for early hours and re-sent copies.
+    _land(log.filter(F.col("seq") > cut).unionByName(log.filter(F.col("seq") % 11 == 0)),
+          f"{root}/in")
+    got = count_request_windows(spark, f"{root}/in", "*.parquet", f"{root}/sink", f"{root}/cp")
+    want = request_reports.hourly_request_volume(spark, sf_small)
+    assert got.count() == want.count()
+    assert got.select(*want.columns).exceptAll(want).count() == 0
