@@ -11,34 +11,52 @@ import functools
 import re
 from array import array
 
-# Words kept per worker process (roughly 200 bytes each). A full table starts
-# anew, which costs time but changes no result.
-MAX_WORDS = 500_000
+import numpy as np
+
+# Distinct words that a worker process keeps (roughly 200 bytes each). Half of
+# them are dropped at a time, those not met lately; they are then encoded anew.
+MAX_WORDS = 600_000
 
 # Texts are encoded in groups of about so many characters.
 GROUP_CHARS = 1_000_000
 
-_LETTERS = re.compile(r"([A-Za-z]+)([,.]?)").fullmatch
+# Words sent to the merge model in one call.
+CALL_WORDS = 2_000
+
+# Western letters, perhaps with a comma or full stop. Composing accents changes
+# none of these, and each has one lower-case letter.
+_LETTERS = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+[,.]?").fullmatch
 
 
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids with one tokenizer file.
 
-    The file's pre-tokenizer must drop white space and split at it, lower-case
-    ASCII letters, and keep punctuation apart from letters.
+    The file must describe a byte-level merge model with word ends that composes
+    accents, lower-cases, drops white space and keeps punctuation apart from letters.
     """
 
     def __init__(self, tokenizer_file: str, max_words: int = MAX_WORDS):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self._whole = Tokenizer.from_file(tokenizer_file)
-        # For lower-case ASCII words the normaliser and the splitting pattern
-        # change nothing, so they go to the merge model directly.
+        # The normaliser and the splitting pattern change nothing in lower-case
+        # words of letters, so those go to the merge model directly.
         self._plain = Tokenizer.from_file(tokenizer_file)
         self._plain.normalizer = normalizers.Sequence([])
-        self._plain.pre_tokenizer = pre_tokenizers.Sequence([])
-        self._known: dict[str, bytes] = {"": b""}
+        self._plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        # Which ids end a word.
+        suffix = self._plain.model.end_of_word_suffix
+        self._closes = np.zeros(self._plain.get_vocab_size(), bool)
+        self._closes[[i for token, i in self._plain.get_vocab().items() if token.endswith(suffix)]] = True
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
         self._max_words = max_words
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start a new table; words of the last one move over when they are met."""
+        self._older, self._known = self._known, {"": b""}
+        self._encode_mixed([",", "."])
 
     def encode(self, texts) -> list[bytes]:
         """Ids of each text as bytes; null and empty texts give no ids."""
@@ -54,28 +72,40 @@ class WordEncoder:
         return out + self._encode_group(group)
 
     def _encode_group(self, texts: list[str]) -> list[bytes]:
+        if len(self._known) > self._max_words // 2:
+            self._forget()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self._known
-        words = set().union(*split)
-        new = [w for w in words if w not in known]
-        if len(known) + len(new) > self._max_words:
-            known = self._known = {"": b""}
-            new = [w for w in words if w]
+        known, older = self._known, self._older
+        new = []
+        for word in set().union(*split).difference(known):
+            if word in older:
+                known[word] = older[word]
+            else:
+                new.append(word)
         # "Word," shares the ids of "word" and ",".
-        parts = {w: m.groups() for w in new if (m := _LETTERS(w))}
-        plain = {letters.lower() for letters, _ in parts.values()} - known.keys()
-        self._add(known, self._plain, list(plain))
-        rest = [w for w in new if w not in parts]
-        self._add(known, self._whole, rest + [p for p in (",", ".") if p not in known])
-        for word, (letters, closing) in parts.items():
-            known[word] = known[letters.lower()] + known[closing]
+        lettered = list(filter(_LETTERS, new))
+        self._encode_plain(list({w.rstrip(",.").lower() for w in lettered}.difference(known)))
+        self._encode_mixed(list(set(new).difference(lettered)))
+        for word in lettered:
+            ids = known[word.rstrip(",.").lower()]
+            known[word] = ids + known[word[-1]] if word[-1] in ",." else ids
         return [b"".join(map(known.__getitem__, words)) for words in split]
 
-    @staticmethod
-    def _add(known: dict[str, bytes], tokenizer, words: list[str]) -> None:
-        encodings = tokenizer.encode_batch_fast(words, add_special_tokens=False)
+    def _encode_mixed(self, words: list[str]) -> None:
+        encodings = self._whole.encode_batch_fast(words, add_special_tokens=False)
         for word, encoding in zip(words, encodings):
-            known[word] = array("I", encoding.ids).tobytes()
+            self._known[word] = array("I", encoding.ids).tobytes()
+
+    def _encode_plain(self, words: list[str]) -> None:
+        calls = [words[at:at + CALL_WORDS] for at in range(0, len(words), CALL_WORDS)]
+        encodings = self._plain.encode_batch_fast(calls, is_pretokenized=True, add_special_tokens=False)
+        for call, encoding in zip(calls, encodings):
+            ids = np.array(encoding.ids, np.uint32)
+            ends = 4 * np.flatnonzero(self._closes[ids]) + 4
+            ids, start = ids.tobytes(), 0
+            for word, end in zip(call, ends.tolist()):
+                self._known[word] = ids[start:end]
+                start = end
 
 
 @functools.lru_cache(maxsize=2)
