@@ -87,12 +87,17 @@ def segments_for(max_bits: int, fingerprints: int) -> list[list[int]]:
 
 
 def _variants(fingerprint_: Column, cut: list[list[int]]) -> Column:
-    """One key per segment and bit: the segment without that bit."""
+    """One key per segment and bit: a hash of the segment without that bit.
+
+    A key's lowest seven bits say which bit is left out, or 64 for a segment's first.
+    """
     keys = []
     for number, bits in enumerate(cut):
         for left_out in bits:
             mask = int(np.uint64(sum(1 << b for b in bits if b != left_out)).astype(np.int64))
-            keys.append(F.xxhash64(F.lit(number), F.lit(left_out), fingerprint_.bitwiseAND(F.lit(mask))))
+            key = F.xxhash64(F.lit(number), F.lit(left_out), fingerprint_.bitwiseAND(F.lit(mask)))
+            keys.append(key.bitwiseAND(F.lit(~127)).bitwiseOR(
+                F.lit(64 if left_out == bits[0] else left_out)))
     return F.array(*keys)
 
 
@@ -109,19 +114,24 @@ def near_links(fingerprints: DataFrame, max_bits: int,
     cut = cut or segments_for(max_bits, fingerprints.count())
     index = fingerprints.select("fingerprint", F.explode(_variants(F.col("fingerprint"), cut)).alias("key"))
     pivots = stage(index.groupBy("key").agg(F.min("fingerprint").alias("pivot"), F.count("*").alias("n"))
-                   .filter("n > 1").drop("n"), "pivots")
-    shared = stage(index.join(pivots, "key"), "variants")
-    first = stage(shared.filter(F.col("fingerprint") != F.col("pivot"))
-                  .filter(_near("fingerprint", "pivot", max_bits))
+                   .filter("n > 1"), "pivots")
+    # Two fingerprints that share a variant are settled here; only where more
+    # do, the rest is compared below.
+    near = _near("fingerprint", "pivot", max_bits)
+    index, pivots = index.alias("i"), pivots.alias("p")
+    shared = stage(index.join(pivots, (F.col("i.key") == F.col("p.key")) & (
+        (near & (F.col("fingerprint") != F.col("pivot"))) | (F.col("n") > 2))).select(
+            "i.key", "fingerprint", "pivot", "n"), "variants")
+    first = stage(shared.filter(near & (F.col("fingerprint") != F.col("pivot")))
                   .select(F.col("fingerprint").alias("a"), F.col("pivot").alias("b")).distinct(), "near")
 
     # Compare what is still apart. Within a variant, members of the largest
     # group so far need no comparison with each other.
     reached = components(first)
-    sizes = reached.groupBy("b").agg(F.count("*").alias("size"))
-    groups = reached.join(stage(sizes, "sizes"), "b").select(F.col("a").alias("fingerprint"), "b", "size")
+    sizes = stage(reached.groupBy("b").agg(F.count("*").alias("size")), "sizes")
+    groups = reached.join(sizes, "b").select(F.col("a").alias("fingerprint"), "b", "size")
     groups = groups.unionByName(sizes.select(F.col("b").alias("fingerprint"), "b", "size"))
-    members = stage(shared.join(stage(groups, "groups"), "fingerprint", "left").select(
+    members = stage(shared.filter("n > 2").join(stage(groups, "groups"), "fingerprint", "left").select(
         "key", "fingerprint", F.coalesce("b", "fingerprint").alias("group"),
         F.coalesce("size", F.lit(0)).alias("size")), "members")
     # One number that orders groups by size, then id: ids span less than 2e19.
@@ -131,8 +141,13 @@ def near_links(fingerprints: DataFrame, max_bits: int,
         .filter("low < high").select("key", "largest"), "largest")
     apart = members.join(largest, "key").filter(order != F.col("largest")).select(
         "key", F.col("fingerprint").alias("a"), F.col("group").alias("group_a"))
-    late = apart.join(members.withColumnRenamed("fingerprint", "b"), (apart["key"] == members["key"])
-                      & (F.col("group_a") != F.col("group")) & _near("a", "b", max_bits))
+    # A pair shares many variants where a whole segment is equal; it counts
+    # under the bit that differs, or else under the segment's first.
+    counts_here = F.expr("(m.key & 64) != 0 or getbit(a ^ b, cast(m.key & 63 as int)) = 1")
+    late = apart.alias("o").join(
+        members.withColumnRenamed("fingerprint", "b").alias("m"),
+        (F.col("o.key") == F.col("m.key")) & (F.col("group_a") != F.col("m.group"))
+        & _near("a", "b", max_bits) & counts_here)
     return first.unionByName(late.select("a", "b").distinct())
 
 
