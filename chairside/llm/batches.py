@@ -5,9 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark.sql import SparkSession
 
 ROWS = 500
 
+# Rows that Spark sends to Python at once where rows hold whole texts.
+TEXTS_AT_ONCE = 1_000
+
+
+def send_few_texts(spark: SparkSession) -> None:
+    """Lower the session's batch size so that a batch of long texts fits a worker."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if int(spark.conf.get(setting)) > TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
 
 def slices(batches: Iterator[pd.DataFrame], rows: int = ROWS) -> Iterator[pd.DataFrame]:
     """Frames of at most ``rows`` rows, so work on many ids of many texts stays small."""

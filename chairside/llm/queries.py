@@ -14,7 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chairside.llm.batches import slices
+from chairside.llm.batches import send_few_texts, slices
 from chairside.llm.chunk_dedup import find_copies
 from chairside.llm.packing import cut_documents, pack
 from chairside.llm.personal_data import RULES, fit_span_model
@@ -36,6 +36,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    send_few_texts(spark)
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 

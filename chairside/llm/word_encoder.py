@@ -15,7 +15,7 @@ import numpy as np
 
 # Distinct words that a worker process keeps (roughly 200 bytes each). Half of
 # them are dropped at a time, those not met lately; they are then encoded anew.
-MAX_WORDS = 600_000
+MAX_WORDS = 500_000
 
 # Texts are encoded in groups of about so many characters.
 GROUP_CHARS = 1_000_000

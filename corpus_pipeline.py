@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.llm import queries
+from chairside.llm.batches import send_few_texts
 from chairside.llm.chunk_dedup import find_copies
 from chairside.llm.packing import cut_documents, pack
 from chairside.llm.personal_data import fit_span_model, redactor
@@ -22,6 +23,7 @@ from chairside.session import stage
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
+    send_few_texts(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     score = quality_scorer(fit_quality(docs, labels))
     return docs.withColumn("_score", score("text")).filter("_score >= 0.5").drop("_score")
@@ -35,12 +37,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of every group of near copies: the one with the smallest doc_id."""
+    send_few_texts(spark)
     groups = near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BITS)
     return without_documents(docs, groups.filter("doc_id != component_id"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with personal data replaced by its kind."""
+    send_few_texts(spark)
     redacted = docs.withColumn("text", redactor(fit_span_model(docs))("text"))
     if "n_chars" not in docs.columns:
         return redacted
@@ -50,6 +54,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
+    send_few_texts(spark)
     pieces = cut_documents(docs, queries.tokenizer_file("word_bpe_49k.json"), 1, queries.SEQUENCE_TOKENS)
     return pack(pieces, queries.SEQUENCE_TOKENS)
 
