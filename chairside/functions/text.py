@@ -53,9 +53,8 @@ def whole_number(c: Column) -> Column:
 
     Empty text, 'n/a', fractions and values outside the bigint range give null.
     """
-    d = F.trim(c).try_cast("double")
-    ok = (d == F.floor(d)) & (F.abs(d) < F.lit(9.2e18))
-    return F.when(ok, d.try_cast("bigint"))
+    d = F.trim(c).try_cast("decimal(38,10)")
+    return F.when(d == F.floor(d), d.try_cast("bigint"))
 
 
 def date_part(date_slot: Column) -> Column:

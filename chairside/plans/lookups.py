@@ -40,7 +40,7 @@ def export_slot_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the slot table back as the booking application's delimited file."""
     rows = slot_file.slot_file_text(read_table(spark, data_dir, "appointment_slots"))
     slot_file.write_slot_file(rows, new_work_dir(spark, "slot-file"))
-    return rows
+    return rows.sort("slot_seq")
 
 
 def doctor_day_status(spark: SparkSession, data_dir: str) -> DataFrame:

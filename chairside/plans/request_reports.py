@@ -122,6 +122,6 @@ def write_clean_log(log: DataFrame, path: str) -> None:
     Range partitioning on (received_date, seq) spreads a busy day over
     several tasks and files instead of one.
     """
-    (log.repartitionByRange("received_date", "seq").sortWithinPartitions("seq")
+    (log.repartitionByRange("received_date", "seq").sortWithinPartitions("received_date", "seq")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("received_date").parquet(path))

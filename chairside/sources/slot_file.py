@@ -18,7 +18,7 @@ from chairside.operators.ranking import rank_within
 
 FILE_COLUMNS = ["date_slot", "specialization", "doctor_name", "is_available",
                 "patient_to_attend"]
-REQUIRED_COLUMNS = ["date_slot", "doctor_name", "is_available", "patient_to_attend"]
+REQUIRED_COLUMNS = FILE_COLUMNS
 
 # CSV options matching a plain RFC 4180 file: quotes doubled, nothing trimmed
 # (Spark trims on write by default), empty text written as "".

@@ -8,29 +8,26 @@ from pyspark.sql import functions as F
 from chairside import schemas
 from chairside.operators import availability
 from chairside.operators.validate import validate_requests
-from chairside.streaming.common import (DEFAULT_LATENESS, batch_folder_writer, file_stream,
+from chairside.streaming.common import (batch_folder_writer, file_stream, first_deliveries,
                                         run_until_caught_up)
 
 
 def answer_lookup_stream(spark: SparkSession, source_dir: str, pattern: str, slots: DataFrame,
                          roster: DataFrame, specialties: DataFrame, sink: str, checkpoint: str,
-                         lateness: str = DEFAULT_LATENESS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Answer by_doctor and by_specialization requests arriving in ``source_dir``.
 
     The per-day answers of the snapshot are computed once and cached; each
     micro-batch is validated and joined to them. Seqs delivered twice are
-    dropped within the lateness horizon (state kept in the checkpoint). The
+    dropped however late they are (state kept in the checkpoint). The
     query runs until it has caught up with the files present, and can be run
     again later with the same checkpoint to pick up new files.
     """
     day_status = availability.doctor_day_status(slots).cache()
     calendar = availability.specialization_calendar(slots).cache()
-    stream = (file_stream(spark, source_dir, pattern, schemas.BOOKING_REQUESTS,
-                          max_files_per_trigger)
-              .filter(F.col("op").isin(*schemas.LOOKUP_OPS))
-              .withWatermark("received_at", lateness)
-              .dropDuplicatesWithinWatermark(["seq"]))
+    requests = file_stream(
+        spark, source_dir, pattern, schemas.BOOKING_REQUESTS, max_files_per_trigger)
+    stream = first_deliveries(requests.filter(F.col("op").isin(*schemas.LOOKUP_OPS)))
 
     def answer(batch: DataFrame, batch_id: int) -> DataFrame:
         v = validate_requests(batch, roster, specialties)

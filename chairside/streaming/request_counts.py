@@ -6,24 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside import schemas
-from chairside.streaming.common import (DEFAULT_LATENESS, batch_folder_writer, file_stream,
+from chairside.streaming.common import (batch_folder_writer, file_stream, first_deliveries,
                                         run_until_caught_up)
 
 
 def count_request_windows(spark: SparkSession, source_dir: str, pattern: str, sink: str,
-                          checkpoint: str, lateness: str = DEFAULT_LATENESS,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
+                          checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Windowed counts in update mode: each batch writes the windows it changed.
 
-    Late rows within the lateness horizon update their own window; windows
-    older than the watermark are final and leave the state. The sink is an
+    Late rows update their own window, however late they are. The sink is an
     upsert log of (window, op, requests, batch_id); the current count of a
     window is its row from the latest batch.
     """
-    stream = (file_stream(spark, source_dir, pattern, schemas.BOOKING_REQUESTS,
-                          max_files_per_trigger)
-              .withWatermark("received_at", lateness)
-              .dropDuplicatesWithinWatermark(["seq"]))
+    stream = first_deliveries(file_stream(
+        spark, source_dir, pattern, schemas.BOOKING_REQUESTS, max_files_per_trigger))
     counts = stream.groupBy(F.window("received_at", "1 hour"), "op") \
         .agg(F.count(F.lit(1)).alias("requests"))
     flat = counts.select(F.col("window.start").alias("hour"), "op", "requests")

@@ -5,8 +5,8 @@ and the worker reply counts so far; each arriving message is labelled with
 the keyword routing rules (operators.transcripts.route_rules) applied after
 the stateful step as ordinary column expressions. Messages of a conversation
 are taken in turn order within a batch and in arrival order across batches.
-A conversation's state is dropped once event time passes its last message by
-the idle horizon. Repeated deliveries of a (conv_id, turn) are recognised by
+Conversations can resume at any time, so their state is kept. Repeated
+deliveries of a (conv_id, turn) are recognised by
 the state (see _count).
 """
 
@@ -20,9 +20,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chairside import schemas
 from chairside.operators.transcripts import BOOKING, INFO, route_rules
-from chairside.streaming.common import DEFAULT_LATENESS, file_stream, run_until_caught_up
-
-IDLE_MS = 24 * 3600 * 1000
+from chairside.streaming.common import file_stream, keep_state_on_disk, run_until_caught_up
 
 COUNTED_SCHEMA = T.StructType([
     T.StructField("conv_id", T.LongType()),
@@ -38,7 +36,6 @@ STATE_SCHEMA = T.StructType([
     T.StructField("has_first", T.BooleanType()),
     T.StructField("info", T.LongType()),
     T.StructField("booking", T.LongType()),
-    T.StructField("last_ms", T.LongType()),
     T.StructField("last_turn", T.LongType()),
 ])
 
@@ -50,21 +47,17 @@ def _count(key, batches, state):
     below the last one labelled is a repeated delivery and is skipped; no
     separate de-duplication state is needed.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
     conv_id = int(key[0])
     if state.exists:
-        first, has_first, info, booking, last_ms, last_turn = state.get
+        first, has_first, info, booking, last_turn = state.get
     else:
-        first, has_first, info, booking, last_ms, last_turn = None, False, 0, 0, 0, -1
+        first, has_first, info, booking, last_turn = None, False, 0, 0, -1
     rows = []
     for pdf in batches:
-        rows.extend(zip(pdf["turn"].tolist(), pdf["name"].tolist(), pdf["content"].tolist(),
-                        pdf["sent_at"].tolist()))
+        rows.extend(zip(pdf["turn"].tolist(), pdf["name"].tolist(), pdf["content"].tolist()))
     rows.sort(key=lambda r: r[0])
     out = {f.name: [] for f in COUNTED_SCHEMA.fields}
-    for turn, name, content, sent_at in rows:
+    for turn, name, content in rows:
         turn = int(turn)
         if turn <= last_turn:
             continue
@@ -78,21 +71,18 @@ def _count(key, batches, state):
         for col, value in zip(out, (conv_id, turn, name, content, first, int(info),
                                     int(booking))):
             out[col].append(value)
-        last_ms = max(last_ms, int(pd.Timestamp(sent_at).value // 1_000_000))
-    state.update((first, has_first, int(info), int(booking), last_ms, last_turn))
-    state.setTimeoutTimestamp(last_ms + IDLE_MS)
+    state.update((first, has_first, int(info), int(booking), last_turn))
     yield pd.DataFrame(out, columns=[f.name for f in COUNTED_SCHEMA.fields])
 
 
 def label_route_stream(spark: SparkSession, source_dir: str, pattern: str, sink: str,
-                       checkpoint: str, lateness: str = DEFAULT_LATENESS,
+                       checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Label arriving messages; repeated (conv_id, turn) rows are dropped by the state."""
-    stream = (file_stream(spark, source_dir, pattern, schemas.CHAT_MESSAGES,
-                          max_files_per_trigger)
-              .withWatermark("sent_at", lateness))
+    keep_state_on_disk(spark)
+    stream = file_stream(spark, source_dir, pattern, schemas.CHAT_MESSAGES, max_files_per_trigger)
     counted = stream.groupBy("conv_id").applyInPandasWithState(
-        _count, COUNTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
+        _count, COUNTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     nxt, rule = route_rules(
         F.col("name"), F.lower(F.coalesce(F.col("first_content"), F.lit(""))),
         F.lower(F.coalesce(F.col("content"), F.lit(""))),

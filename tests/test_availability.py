@@ -16,20 +16,20 @@ def _answers(spark, roster, specialties, golden_slots, rows):
 
 
 def test_by_doctor(spark, roster, specialties, golden_slots):
-    rows = [(1, "by_doctor", " John Doe ", None, "08-08-2024", None, None),
-            (2, "by_doctor", "kevin anderson", None, "08-08-2024", None, None),
-            (3, "by_doctor", "kevin anderson", None, "31-02-2024", None, None),
+    rows = [(1, "by_doctor", " Joren Dahl ", None, "08-08-2024", None, None),
+            (2, "by_doctor", "kestrel amberly", None, "08-08-2024", None, None),
+            (3, "by_doctor", "kestrel amberly", None, "31-02-2024", None, None),
             (4, "by_doctor", "nobody", None, "8-8-2024", None, None)]
     a1, _ = _answers(spark, roster, specialties, golden_slots, rows)
     a1 = a1.withColumn("reply", replies.doctor_reply(
         F.col("status"), F.col("doctor_name"), F.col("date"), F.col("times")))
     got = {r.seq: r for r in a1.collect()}
     assert got[1].status == "available" and got[1].times == ["20:00", "08:00"]
-    assert got[1].reply == "Availability for Dr. John Doe on 08-08-2024:\nAvailable slots: 20:00, 08:00"
+    assert got[1].reply == "Availability for Dr. Joren Dahl on 08-08-2024:\nAvailable slots: 20:00, 08:00"
     assert got[2].status == "fully_booked"
-    assert got[2].reply == "Dr. Kevin Anderson has no available slots on 08-08-2024. All slots are booked."
+    assert got[2].reply == "Dr. Kestrel Amberly has no available slots on 08-08-2024. All slots are booked."
     assert got[3].status == "no_schedule"
-    assert got[3].reply == "Dr. Kevin Anderson is not available on 31-02-2024."
+    assert got[3].reply == "Dr. Kestrel Amberly is not available on 31-02-2024."
     assert got[4].status == "invalid_doctor" and got[4].doctor_name is None
 
 
@@ -44,10 +44,10 @@ def test_by_specialization(spark, roster, specialties, golden_slots):
     got = {r.seq: r for r in a2.collect()}
     assert got[1].status == "available"
     assert [(d.doctor_name, d.times) for d in got[1].doctors] == [
-        ("emily johnson", ["12:00 PM", "12:30 AM"]), ("john doe", ["8:00 PM", "8:00 AM"])]
+        ("emeka jorvik", ["12:00 PM", "12:30 AM"]), ("joren dahl", ["8:00 PM", "8:00 AM"])]
     assert got[1].reply == ("Available general dentist appointments on 08-08-2024:\n\n"
-                            "Dr. Emily Johnson:\n12:00 PM, 12:30 AM\n\n"
-                            "Dr. John Doe:\n8:00 PM, 8:00 AM")
+                            "Dr. Emeka Jorvik:\n12:00 PM, 12:30 AM\n\n"
+                            "Dr. Joren Dahl:\n8:00 PM, 8:00 AM")
     assert got[2].status == "fully_booked"
     assert got[2].reply == "No available slots for orthodontist on 08-08-2024. All slots are booked."
     assert got[3].status == "no_schedule"
@@ -60,11 +60,11 @@ def test_open_row_without_time_is_an_error(spark, roster, specialties):
     from chairside import schemas
     from chairside.sources.slot_file import normalize_slots
     # A date-only open row (made up) cannot be listed.
-    raw = spark.createDataFrame([(0, "08-08-2024", "general_dentist", "john doe", True, None),
-                                 (1, "08-08-2024 09:00", "general_dentist", "john doe", True, "")],
+    raw = spark.createDataFrame([(0, "08-08-2024", "general_dentist", "joren dahl", True, None),
+                                 (1, "08-08-2024 09:00", "general_dentist", "joren dahl", True, "")],
                                 schemas.APPOINTMENT_SLOTS)
     slots = normalize_slots(raw)
-    rows = [(1, "by_doctor", "john doe", None, "08-08-2024", None, None),
+    rows = [(1, "by_doctor", "joren dahl", None, "08-08-2024", None, None),
             (2, "by_specialization", None, "general_dentist", "08-08-2024", None, None)]
     a1, a2 = _answers(spark, roster, specialties, slots, rows)
     assert a1.first().status == "error"
@@ -79,10 +79,10 @@ def test_check_and_book_golden(spark, roster, specialties, golden_slots):
     outcomes, table = updates.check_and_book(
         golden_slots, v.select("seq", "status", "specialization", "slot", "id_number"))
     got = {r.seq: (r.status, r.doctor_name, r.date_slot) for r in outcomes.collect()}
-    assert got == {1: ("booked", "emily johnson", "08-08-2024 12:00"),
-                   2: ("booked", "emily johnson", "08-08-2024 00:30"),
-                   3: ("booked", "john doe", "08-08-2024 20:00"),
-                   4: ("booked", "john doe", "08-08-2024 08:00"),
+    assert got == {1: ("booked", "emeka jorvik", "08-08-2024 12:00"),
+                   2: ("booked", "emeka jorvik", "08-08-2024 00:30"),
+                   3: ("booked", "joren dahl", "08-08-2024 20:00"),
+                   4: ("booked", "joren dahl", "08-08-2024 08:00"),
                    5: ("fully_booked", None, None)}
     held = {r.slot_seq: r.patient_id for r in table.collect() if r.is_available is False}
-    assert held == {3: 1000001, 4: 1000002, 0: 1000003, 1: 1000004, 2: 1000097, 5: 1000082}
+    assert held == {3: 1000001, 4: 1000002, 0: 1000003, 1: 1000004, 2: 2000197, 5: 2000182}

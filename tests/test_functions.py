@@ -11,7 +11,7 @@ def _one(spark, expr, value, ddl="x string"):
 
 def test_strip_removes_unicode_space(spark):
     # Names with tabs, no-break spaces and newlines around them (made up).
-    assert _one(spark, text.normalize_name, "\t John Doe \n") == "john doe"
+    assert _one(spark, text.normalize_name, "\t Joren Dahl \n") == "joren dahl"
     assert _one(spark, text.normalize_name, "john  doe") == "john  doe"
 
 
@@ -27,7 +27,8 @@ def test_date_shapes(spark):
 
 def test_whole_number(spark):
     cases = {"1234567.0": 1234567, "1234567": 1234567, "n/a": None, "": None,
-             "12.5": None, None: None, "1e6": 1000000}
+             "12.5": None, None: None, "1e6": 1000000,
+             "9007199254740993": 9007199254740993, "1234567d": None}
     for raw, want in cases.items():
         assert _one(spark, text.whole_number, raw) == want, raw
 

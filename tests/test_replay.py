@@ -10,17 +10,17 @@ from tests.brute_force import replay_rows
 from tests.conftest import make_requests
 
 GOLDEN_LOG = [
-    (1, "book", "john doe", None, "08-08-2024 20:00", None, 1000082),
-    (2, "book", "john doe", None, "08-08-2024 20:00", None, 10232303),
-    (3, "cancel", "john doe", None, "08-08-2024 20:00", None, 10232303),
-    (4, "reschedule", "john doe", None, "08-08-2024 08:30", "08-08-2024 20:00", 1000097),
-    (5, "cancel", "john doe", None, "08-08-2024 20:00", None, 1000082),
-    (6, "reschedule", "john doe", None, "08-08-2024 08:30", "08-08-2024 20:00", 1000097),
-    (7, "reschedule", "kevin anderson", None, "08-08-2024 09:00", "09-08-2024 14:00", 1000097),
-    (8, "reschedule", "kevin anderson", None, "08-08-2024 09:00", "08-08-2024 09:00", 1000082),
-    (9, "book", "john doe", None, "08-08-2024 21:00", None, 1000082),
-    (10, "book", "john doe", None, "08-08-2024 08:00", None, 123),
-    (11, "book", "John Doe", None, "08-08-2024 08:00", None, 1000082),
+    (1, "book", "joren dahl", None, "08-08-2024 20:00", None, 2000182),
+    (2, "book", "joren dahl", None, "08-08-2024 20:00", None, 20464606),
+    (3, "cancel", "joren dahl", None, "08-08-2024 20:00", None, 20464606),
+    (4, "reschedule", "joren dahl", None, "08-08-2024 08:30", "08-08-2024 20:00", 2000197),
+    (5, "cancel", "joren dahl", None, "08-08-2024 20:00", None, 2000182),
+    (6, "reschedule", "joren dahl", None, "08-08-2024 08:30", "08-08-2024 20:00", 2000197),
+    (7, "reschedule", "kestrel amberly", None, "08-08-2024 09:00", "09-08-2024 14:00", 2000197),
+    (8, "reschedule", "kestrel amberly", None, "08-08-2024 09:00", "08-08-2024 09:00", 2000182),
+    (9, "book", "joren dahl", None, "08-08-2024 21:00", None, 2000182),
+    (10, "book", "joren dahl", None, "08-08-2024 08:00", None, 123),
+    (11, "book", "Joren Dahl", None, "08-08-2024 08:00", None, 2000182),
 ]
 GOLDEN_STATUS = {1: "booked", 2: "already_booked", 3: "not_found", 4: "new_slot_unavailable",
                  5: "cancelled", 6: "rescheduled", 7: "not_found", 8: "new_slot_unavailable",
@@ -37,7 +37,7 @@ def test_golden_log(spark, roster, specialties, golden_slots, bound):
     result = booking.run_log(golden_slots, v, max_group_requests=bound)
     assert {r.seq: r.status for r in result.outcomes.collect()} == GOLDEN_STATUS
     before, after = _state(golden_slots), _state(result.slots)
-    assert after[0] == (False, 1000097)
+    assert after[0] == (False, 2000197)
     assert after[2] == (True, None)
     assert {k: v for k, v in after.items() if k not in (0, 2)} == \
         {k: v for k, v in before.items() if k not in (0, 2)}

@@ -35,3 +35,15 @@ def test_clean_log_rerun_replaces(spark, sf_small):
     again = spark.read.parquet(path + "-again")
     cols = sorted(first.columns)
     assert first.select(*cols).exceptAll(again.select(*cols)).count() == 0
+
+
+def test_clean_log_files_are_in_seq_order(spark, sf_small):
+    path = f"{checkpoint_root(spark)}/test-order-{uuid.uuid4().hex[:8]}"
+    log = inputs.requests(spark, sf_small).withColumn("received_date", F.to_date("received_at"))
+    write_clean_log(log, path)
+    rows = spark.read.parquet(path).select("seq", F.input_file_name().alias("file"),
+                                           F.col("_metadata.row_index").alias("place")).collect()
+    by_file = {}
+    for r in sorted(rows, key=lambda r: (r.file, r.place)):
+        by_file.setdefault(r.file, []).append(r.seq)
+    assert len(by_file) > 1 and all(seqs == sorted(seqs) for seqs in by_file.values())

@@ -18,6 +18,9 @@ def _arrivals(spark, data_dir):
     cut = log.agg(F.percentile_approx("seq", 0.5)).first()[0]
     first = log.filter(F.col("seq") <= cut)
     second = log.filter(F.col("seq") > cut).unionByName(first.filter(F.col("seq") % 7 == 0))
+    # However late its client time is, a request counts.
+    late = F.col("received_at") - F.expr("interval 40 days")
+    second = second.withColumn("received_at", F.when(F.col("seq") % 5 == 0, late).otherwise(F.col("received_at")))
     return root, first, second
 
 

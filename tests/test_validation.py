@@ -7,23 +7,23 @@ from tests.conftest import make_requests
 def test_first_failure_wins(spark, roster, specialties):
     rows = [
         (1, "by_doctor", "nobody", None, "8-8-2024", None, None),
-        (2, "by_doctor", "john doe", None, "8-8-2024", None, None),
+        (2, "by_doctor", "joren dahl", None, "8-8-2024", None, None),
         (3, "by_specialization", None, "podiatrist", "08-08-2024", None, None),
-        (4, "by_doctor", " John Doe ", None, "08-08-2024", None, None),
-        (5, "book", "John Doe", None, "08-08-2024 08:00", None, 1000082),
-        (6, "book", "john doe", None, "08-08-2024 08:00", None, 123),
-        (7, "reschedule", "john doe", None, "08-08-2024 08:00", "09-08-2024", 1000082),
-        (8, "Book", "john doe", None, "08-08-2024 08:00", None, 1000082),
-        (9, None, "john doe", None, "08-08-2024 08:00", None, 1000082),
-        (10, "cancel", "john doe", None, "31-02-2024 08:00", None, 99999999),
-        (11, "book", "john doe", None, "08-08-2024 08:00", None, 100000000),
+        (4, "by_doctor", " Joren Dahl ", None, "08-08-2024", None, None),
+        (5, "book", "Joren Dahl", None, "08-08-2024 08:00", None, 2000182),
+        (6, "book", "joren dahl", None, "08-08-2024 08:00", None, 123),
+        (7, "reschedule", "joren dahl", None, "08-08-2024 08:00", "09-08-2024", 2000182),
+        (8, "Book", "joren dahl", None, "08-08-2024 08:00", None, 2000182),
+        (9, None, "joren dahl", None, "08-08-2024 08:00", None, 2000182),
+        (10, "cancel", "joren dahl", None, "31-02-2024 08:00", None, 99999999),
+        (11, "book", "joren dahl", None, "08-08-2024 08:00", None, 100000000),
         (12, "by_specialization", None, "orthodontist", "08-08-2024\n", None, None),
         (13, "cancel", None, None, "08-08-2024 08:00", None, 1000000),
-        (14, "book", "john doe", None, "08-08-2024 08:00", None, 999999),
-        (15, "book", "john doe", None, "08-08-2024 08:00", None, 1000000),
-        (16, "book", "john doe", None, "08-08-2024 08:00", None, 99999999),
-        (17, "cancel", "john doe", None, "08-08-2024 08:00", None, None),
-        (18, "by_doctor", "\u00a0jane smith\t", None, "08-08-2024", None, None),
+        (14, "book", "joren dahl", None, "08-08-2024 08:00", None, 999999),
+        (15, "book", "joren dahl", None, "08-08-2024 08:00", None, 1000000),
+        (16, "book", "joren dahl", None, "08-08-2024 08:00", None, 99999999),
+        (17, "cancel", "joren dahl", None, "08-08-2024 08:00", None, None),
+        (18, "by_doctor", "\u00a0janika sorrel\t", None, "08-08-2024", None, None),
     ]
     got = {r.seq: r.status for r in
            validate_requests(make_requests(spark, rows), roster, specialties).collect()}
