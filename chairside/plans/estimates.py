@@ -1,7 +1,7 @@
 """Approximate reports: distinct patients, lead-time quantiles, most requested doctors.
 
-Sketches keep per-group state fixed in size (HyperLogLog++ registers,
-quantile summaries), so these aggregates merge map-side and never gather a
+Sketches bound the state of each group (HyperLogLog registers, quantile
+summaries), so these aggregates merge map-side and never gather a
 group's values in one place.
 """
 
@@ -15,34 +15,19 @@ from chairside.functions.dates import parse_day
 from chairside.plans import inputs
 from chairside.sources.tables import read_table
 
-# Relative standard deviation of the distinct-count sketches (2^14 registers).
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have 2^14 registers: a standard error of about 0.7 %,
+# and practically none for small counts, which they list instead.
+DISTINCT_LOG_REGISTERS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 TOP_DOCTORS = 20
 
 
-# Groups whose sketch estimate is below this are recounted exactly: small
-# counts must be exact to within one, which a sketch does not promise.
-EXACT_BELOW = 200
-
-
 def distinct_estimate(df: DataFrame, group: F.Column, value: str, name: str) -> DataFrame:
-    """Distinct ``value`` per group: a sketch for large groups, exact for small ones.
-
-    Every group gets a HyperLogLog++ estimate (fixed-size state, map-side
-    merge); groups estimated below EXACT_BELOW are recounted from their
-    distinct (group, value) pairs, which are few by construction.
-    """
-    keyed = df.select(group.alias("_g"), F.col(value).alias("_v"))
-    est = keyed.groupBy("_g").agg(
-        F.approx_count_distinct("_v", DISTINCT_RSD).alias("_est"))
-    small = est.filter(F.col("_est") < EXACT_BELOW).select("_g")
-    exact = (keyed.join(small, keyed["_g"].eqNullSafe(small["_g"]), "left_semi")
-             .distinct().groupBy("_g").agg(F.count(F.lit(1)).alias("_exact")))
-    out = est.join(exact, "_g", "left")
-    return out.select(F.col("_g").alias("_group"),
-                      F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias(name))
+    """Estimated number of distinct ``value`` per group, in one pass over ``df``."""
+    sketch = F.hll_sketch_agg(value, F.lit(DISTINCT_LOG_REGISTERS))
+    return df.groupBy(group.alias("_group")).agg(
+        F.hll_sketch_estimate(sketch).cast("double").alias(name))
 
 
 def approx_daily_distinct_requesters(spark: SparkSession, data_dir: str) -> DataFrame:

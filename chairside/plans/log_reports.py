@@ -96,8 +96,8 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 def slot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change set the replayed log makes to the slot table, and its merge.
 
-    The stored table is written once; merging the change set writes a new
-    version, and merging again from that version changes nothing.
+    The stored table is written once, and merging the change set writes its new
+    version. Merging again would change nothing.
     """
     initial = inputs.slots(spark, data_dir)
     result = booking.booking_log(spark, data_dir)
@@ -107,7 +107,6 @@ def slot_change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     changes.write.parquet(f"{out}/changes")
     changes = spark.read.parquet(f"{out}/changes")
     merge_changes(spark.read.parquet(f"{out}/v0"), changes).write.parquet(f"{out}/v1")
-    merge_changes(spark.read.parquet(f"{out}/v1"), changes).write.parquet(f"{out}/v2")
     return changes
 
 

@@ -52,12 +52,14 @@ def availability_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The by-specialization answer for every (specialization, day) present.
 
     The calendar is written partitioned by month (YYYY-MM of the date) so
-    later lookups read only the months they ask about.
+    later lookups read only the months they ask about. Each month gets a file
+    per specialization at most.
     """
     cal = availability.specialization_calendar(inputs.slots(spark, data_dir))
     month = F.concat_ws("-", F.substring("date", 7, 4), F.substring("date", 4, 2))
     out = new_work_dir(spark, "calendar")
-    cal.withColumn("month", month).write.partitionBy("month").parquet(out)
+    cal.withColumn("month", month).repartition("month", "specialization") \
+        .write.partitionBy("month").parquet(out)
     return spark.read.parquet(out).select("specialization", "date", "status", "doctors")
 
 
