@@ -91,7 +91,8 @@ def cancel_first_wins(slots: DataFrame, cancels: DataFrame) -> tuple[DataFrame,
     return outcomes, updated
 
 
-def check_and_book(slots: DataFrame, lookups: DataFrame) -> tuple[DataFrame, DataFrame]:
+def check_and_book(slots: DataFrame, lookups: DataFrame,
+                   match_time: bool = False) -> tuple[DataFrame, DataFrame]:
     """Give by-specialization requests the open slots listed for their day, in order.
 
     ``lookups`` holds (seq, status, specialization, slot, id_number) with the
@@ -99,7 +100,8 @@ def check_and_book(slots: DataFrame, lookups: DataFrame) -> tuple[DataFrame, Dat
     distinct (doctor_name, date_slot) keys with an open row, ordered by doctor
     name and then smallest slot_seq; the n-th valid request (by seq) takes the
     n-th key and books every open row of it. Leftovers get 'fully_booked' when
-    rows exist for the day, else 'no_schedule'. Ranks are computed with
+    rows exist for the day, else 'no_schedule'. With ``match_time`` each ``slot``
+    is a date-time, and only keys and rows at that time count. Ranks are computed with
     ``rank_within``, so one crowded day does not become one task.
     """
     pre = F.when(F.col("status") != "valid", F.col("status")) \
@@ -108,21 +110,22 @@ def check_and_book(slots: DataFrame, lookups: DataFrame) -> tuple[DataFrame, Dat
     good = req.filter(F.col("_pre").isNull()).select("seq", "specialization", "slot", "id_number")
     good = rank_within(good, ["specialization", "slot"], ["seq"], name="_n")
 
-    days = good.select(F.col("specialization"), F.col("slot").alias("date_only")).dropDuplicates()
-    day_slots = slots.join(days, ["specialization", "date_only"], "left_semi")
+    when = "date_slot" if match_time else "date_only"
+    days = good.select(F.col("specialization"), F.col("slot").alias("_when")).dropDuplicates()
+    day_slots = slots.withColumn("_when", F.col(when)).join(days, ["specialization", "_when"], "left_semi")
     open_keys = (day_slots.filter(_open() & F.col("doctor_name").isNotNull())
-                 .groupBy("specialization", "date_only", "doctor_name", "date_slot")
+                 .groupBy("specialization", "_when", "doctor_name", "date_slot")
                  .agg(F.min("slot_seq").alias("_first_seq")))
-    open_keys = rank_within(open_keys, ["specialization", "date_only"],
+    open_keys = rank_within(open_keys, ["specialization", "_when"],
                             ["doctor_name", "_first_seq"], name="_n")
-    present = day_slots.select("specialization", "date_only").dropDuplicates() \
+    present = day_slots.select("specialization", "_when").dropDuplicates() \
         .withColumn("_present", F.lit(True))
 
     matched = good.join(
-        open_keys.select(F.col("specialization"), F.col("date_only").alias("slot"), "_n",
+        open_keys.select(F.col("specialization"), F.col("_when").alias("slot"), "_n",
                          "doctor_name", "date_slot"),
         ["specialization", "slot", "_n"], "left")
-    matched = matched.join(present.withColumnRenamed("date_only", "slot"),
+    matched = matched.join(present.withColumnRenamed("_when", "slot"),
                            ["specialization", "slot"], "left")
     done = matched.select(
         "seq",

@@ -38,11 +38,12 @@ def distinct_requests(requests: DataFrame) -> DataFrame:
 
 
 def validate_requests(requests: DataFrame, roster: DataFrame,
-                      specialties: DataFrame) -> DataFrame:
+                      specialties: DataFrame, match_time: bool = False) -> DataFrame:
     """Add ``status`` and ``doctor`` (the name the request is matched with).
 
     ``requests`` should already be one row per seq. ``doctor`` is the
     normalized name for by_doctor and the name as given for other operations.
+    With ``match_time`` by_specialization requests name a date-time, not a date.
     """
     names = broadcast_if_small(
         roster.select(F.col("doctor_name").alias("_roster_name")).dropDuplicates(), bound=roster)
@@ -70,7 +71,7 @@ def validate_requests(requests: DataFrame, roster: DataFrame,
         .when((op == "by_doctor") & ~doctor_ok, "invalid_doctor")
         .when((op == "by_doctor") & ~date_ok, "invalid_date")
         .when((op == "by_specialization") & ~spec_ok, "invalid_specialization")
-        .when((op == "by_specialization") & ~date_ok, "invalid_date")
+        .when((op == "by_specialization") & ~(slot_ok if match_time else date_ok), "invalid_date")
         .when(change & ~doctor_ok, "invalid_doctor")
         .when(change & ~slot_ok, "invalid_date")
         .when((op == "reschedule") & ~new_ok, "invalid_date")

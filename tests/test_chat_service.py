@@ -14,16 +14,27 @@ MESSAGES = {
     2: "Check and book a general dentist available on 08-08-2024 at 8:00 PM",
     3: "Check availability and book a general dentist on 08-08-2024 at 3:00 PM",
     4: "Is Dr. Joren Dahl available on 08-08-2024?",
+    5: "Book Dr. Livia Brandt on 10-08-2024 09:00",
+    6: "Check and book an oral surgeon on 10-08-2024 at 9:00 AM",
+    7: "Check and book an oral surgeon on 10-08-2024",
+    8: "Check and book an oral surgeon on 10-08-2024 at 9:00 AM",
+    9: "Cancel my appointment with Dr. Livia Brandt on 10-08-2024 09:00",
+    10: "Check and book an oral surgeon on 10-08-2024 at 9:00 AM",
 }
+PATIENTS = {9: 2000205}
+# Three oral surgeons at one time, the last also later that day.
+SURGEONS = [(100 + i, f"10-08-2024 {time}", "oral_surgeon", name, True, None) for i, (name, time) in enumerate(
+    [("dario milne", "09:00"), ("livia brandt", "09:00"), ("saskia wynter", "09:00"), ("saskia wynter", "10:00")])]
 
 
 @pytest.fixture(scope="module")
 def conversations(spark, golden_raw, roster, specialties, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("chat"))
     t0 = datetime.datetime(2024, 8, 1)
-    rows = [(i, t0 + datetime.timedelta(minutes=i), json.dumps({"id_number": 2000200 + i, "messages": m}))
+    rows = [(i, t0 + datetime.timedelta(minutes=i), json.dumps({"id_number": PATIENTS.get(i, 2000200 + i), "messages": m}))
             for i, m in MESSAGES.items()]
-    tables = {"appointment_slots": golden_raw, "doctor_roster": roster, "specialties": specialties,
+    tables = {"appointment_slots": golden_raw.union(spark.createDataFrame(SURGEONS, schemas.APPOINTMENT_SLOTS)),
+              "doctor_roster": roster, "specialties": specialties,
               "chat_envelopes": spark.createDataFrame(rows, schemas.CHAT_ENVELOPES)}
     for name, table in tables.items():
         table.write.parquet(f"{folder}/{name}.parquet")
@@ -43,6 +54,13 @@ def test_booking_takes_the_time_asked_for(conversations):
     assert "no open appointment at 15:00" in conversations[3][-1][1]
 
 
+def test_each_request_takes_what_earlier_ones_left_open(conversations):
+    doctors = {i: name for i in (5, 6, 7, 8, 10) for name in ("Dario Milne", "Livia Brandt", "Saskia Wynter")
+               if "successfully booked" in conversations[i][-1][1] and name.lower() in conversations[i][-1][1].lower()}
+    assert doctors == {5: "Livia Brandt", 6: "Dario Milne", 7: "Saskia Wynter", 10: "Livia Brandt"}
+    assert "already booked" in conversations[8][-1][1]
+
+
 def test_replies_follow_the_last_turn(spark):
     old = spark.createDataFrame([(1, 0, None, "hi"), (1, 3, "information_node", "yes")],
                                 "conv_id bigint, turn bigint, name string, content string")
