@@ -111,6 +111,19 @@ def test_learned_spans_find_secrets(spark):
     assert fit_span_model(spark.createDataFrame([], DOCS)).trees == []
 
 
+def test_learned_spans_find_numbers(spark):
+    # Made-up phone and account numbers, and ordinary groups of digits.
+    pick = random.Random(4)
+    rows = [(i, f"{_prose(i, 9)} phone: 555-{pick.randint(100, 999)}-{pick.randint(1000, 9999)} or "
+                f"{pick.randint(1000, 9999)} {pick.randint(1000, 9999)} {pick.randint(1000, 9999)} {i + 1000}") for i in range(120)]
+    model = fit_span_model(spark.createDataFrame(rows, DOCS))
+    text = "ring 555-314-2718, sizes 1234 5678 9012 3456"
+    assert redact(text, model.spans(text)) == "ring [NUMBER], sizes 1234 5678 9012 3456"
+    for text, left in [("account no. 12345678 is", "account no. [NUMBER] is"), ("in 12345678 is", "in 12345678 is"),
+                       ("account 10.0.0.1 4433 is", "account [IP] is"), ("tel 10.0.0.1 10.0.0.2", "tel [IP] [IP]")]:
+        assert redact(text, SpanModel().spans(text)) == left
+
+
 def test_hash_trees(spark):
     text = "\n".join(_prose(i, 40) for i in range(40))
     edited = text.replace(_prose(33, 40), _prose(99, 40))
