@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.llm import shingle_forest
 from chairside.llm.batches import send_few_texts, slices
 from chairside.llm.chunk_dedup import find_copies
 from chairside.llm.packing import cut_documents, pack
@@ -24,6 +25,8 @@ from chairside.llm.ring_shards import assign_shards
 from chairside.llm.simhash import near_duplicates
 from chairside.llm.token_files import map_documents, part_starts, write_token_files
 from chairside.llm.unigram_counts import unigram_counter
+from chairside.llm.vectors import whole_vectors
+from chairside.llm.whitening import whiten
 from chairside.session import new_work_dir, stage
 
 SHARDS = 24
@@ -153,3 +156,14 @@ def encode_pieces(spark: SparkSession, data_dir: str, model: str | None = None)
 
     return documents(spark, data_dir).select("doc_id", "text").mapInPandas(
         encode, "doc_id bigint, n_tokens bigint, ids_crc32 bigint, agrees boolean, restored boolean")
+
+
+def shingle_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents that share at least 85 % of their three-word shingles."""
+    return shingle_forest.near_duplicates(documents(spark, data_dir), 3, 85)
+
+
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whitened positions of all stored embeddings on their four leading components."""
+    vectors = whole_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", "embedding"), 256)
+    return whiten(vectors, "vec_id", 4).withColumn("deviation", F.col("deviation").try_cast("bigint"))
