@@ -53,8 +53,10 @@ def whole_number(c: Column) -> Column:
 
     Empty text, 'n/a', fractions and values outside the bigint range give null.
     """
-    d = F.trim(c).try_cast("decimal(38,10)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    whole = F.regexp_extract(F.trim(c), r"\A([+-]?[0-9]+)(?:\.0*)?\z", 1)
+    # '1e6' and the like are rare and small.
+    power = F.when(F.trim(c).rlike("[eE]"), F.trim(c).try_cast("decimal(38,18)"))
+    return F.when(whole != "", whole.try_cast("bigint")).when(power == F.floor(power), power.try_cast("bigint"))
 
 
 def date_part(date_slot: Column) -> Column:

@@ -1,347 +1,184 @@
 """Replay book, cancel and reschedule requests against the slot table in seq order.
 
-Semantics (each request sees the effects of every earlier one):
-
-* book (doctor, slot, id): if a row of the key is open, every open row becomes
-  (taken, id) -> 'booked'; else 'already_booked' if the key has rows, else
-  'no_slot'.
-* cancel (doctor, slot, id): rows of the key held by id become (open, no
-  patient), whatever their availability -> 'cancelled'; else 'not_found'.
-* reschedule (doctor, slot -> new_slot, id): 'new_slot_unavailable' unless a
-  row of the new key is open (checked first); then 'not_found' unless a row of
-  the old key is held by id; else cancel the old key and book the new one ->
-  'rescheduled'.
-
-Every request touches one doctor, so requests are grouped by doctor and folded
-in seq order inside the group (Arrow batches, one pass). The slot side is
-pre-aggregated before the shuffle: rows of a key that share (is_available,
-patient_id) always change together, so the fold carries one *class* per
-distinct (doctor, date_slot, is_available, patient_id) instead of raw rows,
-and only classes whose key some request names are shipped at all.
-
-A very busy doctor would make one group too large, so the log is cut into
-seq-range rounds such that no doctor has more than ``max_group_requests``
-requests in one round. Rounds run one after another; the class state between
-rounds is written to the session's checkpoint folder and read back, which
-also cuts the lineage. With a small log there is one round.
+Each request sees the effects of every earlier one (``slot_states`` says what
+they are). Only few of them depend on each other, though:
+
+* A cancel or reschedule can only succeed if the patient held the old slot at
+  some time: at the start, or through some request of the log. All others change
+  nothing.
+* A slot that no request can free or fill by moving an appointment is *calm*: its
+  first booking wins, and every other outcome follows from when that came. Calm
+  slots take joins and aggregates alone.
+* The other slots are grouped: reschedules link the old and the new one. Each
+  group is served in seq order. Groups are small, also those of a doctor whom
+  most requests name, and are dealt over the tasks independently of the doctor.
+
+The slot side is reduced before it is shuffled: rows that share (doctor, date_slot,
+is_available, patient_id) always change together, so one *class* stands for them.
 """
 
 from __future__ import annotations
 
-import math
+from dataclasses import dataclass
+from math import ceil
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from chairside.session import checkpoint_root, stage
-
-DEFAULT_MAX_GROUP_REQUESTS = 5_000_000
+from chairside.operators.linked_keys import key_groups
+from chairside.operators.slot_states import SlotStates
+from chairside.session import stage
 
 CLASS_KEY = ["doctor_name", "date_slot", "init_avail", "init_holder"]
 
 REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot", "id_number"]
 
-FOLD_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("doctor_name", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("received_at", T.TimestampType()),
-    T.StructField("op", T.StringType()),
-    T.StructField("slot", T.StringType()),
-    T.StructField("new_slot", T.StringType()),
-    T.StructField("id_number", T.LongType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("date_slot", T.StringType()),
-    T.StructField("init_avail", T.BooleanType()),
-    T.StructField("init_holder", T.LongType()),
-    T.StructField("cur_avail", T.BooleanType()),
-    T.StructField("cur_holder", T.LongType()),
-])
-
-
-class _Key:
-    """Current state of one slot key: groups of classes that share a state.
-
-    Classes in the same state behave identically from then on, so they are
-    merged (union-find over class indices) and the key keeps one group per
-    distinct state, indexed by openness and by holder.
-    """
-
-    __slots__ = ("gid", "open", "by_holder")
-
-    def __init__(self):
-        self.gid = {}        # state (avail, holder) -> group id
-        self.open = set()    # states with avail True
-        self.by_holder = {}  # holder -> set of states
-
-
-class _Fold:
-    def __init__(self):
-        self.parent = []
-        self.state = {}   # group id -> (avail, holder)
-        self.keys = {}
-
-    def find(self, c):
-        root = c
-        while self.parent[root] != root:
-            root = self.parent[root]
-        while self.parent[c] != root:
-            self.parent[c], c = root, self.parent[c]
-        return root
-
-    def _index(self, key, st, g):
-        key.gid[st] = g
-        self.state[g] = st
-        if st[0] is True:
-            key.open.add(st)
-        key.by_holder.setdefault(st[1], set()).add(st)
-
-    def _unindex(self, key, st):
-        g = key.gid.pop(st)
-        key.open.discard(st)
-        holders = key.by_holder.get(st[1])
-        if holders is not None:
-            holders.discard(st)
-            if not holders:
-                del key.by_holder[st[1]]
-        return g
-
-    def add_class(self, date_slot, avail, holder):
-        c = len(self.parent)
-        self.parent.append(c)
-        key = self.keys.get(date_slot)
-        if key is None:
-            key = self.keys[date_slot] = _Key()
-        st = (avail, holder)
-        g = key.gid.get(st)
-        if g is None:
-            self._index(key, st, c)
-        else:
-            self.parent[c] = g
-        return c
-
-    def _move(self, key, states, new_state):
-        target = key.gid.get(new_state)
-        if target is not None:
-            self._unindex(key, new_state)
-        for st in states:
-            g = self._unindex(key, st)
-            if target is None:
-                target = g
-            elif g != target:
-                self.parent[g] = target
-        self._index(key, new_state, target)
-
-    def book(self, slot, pid):
-        key = self.keys.get(slot)
-        if key is None:
-            return "no_slot"
-        if not key.open:
-            return "already_booked"
-        self._move(key, list(key.open), (False, pid))
-        return "booked"
-
-    def cancel(self, slot, pid):
-        key = self.keys.get(slot)
-        held = key.by_holder.get(pid) if key is not None else None
-        if not held:
-            return "not_found"
-        self._move(key, list(held), (True, None))
-        return "cancelled"
-
-    def reschedule(self, slot, new_slot, pid):
-        new_key = self.keys.get(new_slot)
-        if new_key is None or not new_key.open:
-            return "new_slot_unavailable"
-        old_key = self.keys.get(slot)
-        if old_key is None or not old_key.by_holder.get(pid):
-            return "not_found"
-        self.cancel(slot, pid)
-        self.book(new_slot, pid)
-        return "rescheduled"
-
-
-def _fold_doctor(key, requests: pa.Table, classes: pa.Table) -> pa.Table:
-    """Fold one doctor's requests (any order in, seq order applied)."""
-    doctor = key[0].as_py() if key and hasattr(key[0], "as_py") else (key[0] if key else None)
-    fold = _Fold()
-    cls = classes.to_pydict()
-    ids = [fold.add_class(ds, ca, ch) for ds, ca, ch in
-           zip(cls["date_slot"], cls["cur_avail"], cls["cur_holder"])]
-    req = requests.sort_by("seq").to_pydict()
-    statuses = []
-    for op, slot, new_slot, pid in zip(req["op"], req["slot"], req["new_slot"], req["id_number"]):
-        if op == "book":
-            statuses.append(fold.book(slot, pid))
-        elif op == "cancel":
-            statuses.append(fold.cancel(slot, pid))
-        else:
-            statuses.append(fold.reschedule(slot, new_slot, pid))
-    n_req, n_cls = len(statuses), len(ids)
-    finals = [fold.state[fold.find(c)] for c in ids]
-    none_r, none_c = [None] * n_req, [None] * n_cls
-    out = {
-        "kind": ["outcome"] * n_req + ["class"] * n_cls,
-        "doctor_name": [doctor] * (n_req + n_cls),
-        "seq": req["seq"] + none_c,
-        "received_at": req["received_at"] + none_c,
-        "op": req["op"] + none_c,
-        "slot": req["slot"] + none_c,
-        "new_slot": req["new_slot"] + none_c,
-        "id_number": req["id_number"] + none_c,
-        "status": statuses + none_c,
-        "date_slot": none_r + cls["date_slot"],
-        "init_avail": none_r + cls["init_avail"],
-        "init_holder": none_r + cls["init_holder"],
-        "cur_avail": none_r + [f[0] for f in finals],
-        "cur_holder": none_r + [f[1] for f in finals],
-    }
-    return pa.Table.from_pydict(out, schema=_ARROW_SCHEMA)
-
-
-_ARROW_SCHEMA = pa.schema([
-    ("kind", pa.string()), ("doctor_name", pa.string()), ("seq", pa.int64()),
-    ("received_at", pa.timestamp("us", tz="UTC")), ("op", pa.string()), ("slot", pa.string()),
-    ("new_slot", pa.string()), ("id_number", pa.int64()), ("status", pa.string()), ("date_slot", pa.string()), ("init_avail", pa.bool_()),
-    ("init_holder", pa.int64()), ("cur_avail", pa.bool_()), ("cur_holder", pa.int64()),
-])
-
+# Requests and slot classes that are served together in one call, about.
+ROWS_AT_ONCE = 100_000
 
-def slot_classes(slots: DataFrame) -> DataFrame:
-    """Distinct (doctor, date_slot, is_available, patient_id) with current = initial."""
-    return (slots.groupBy("doctor_name", "date_slot", "is_available", "patient_id").count()
-            .select("doctor_name", "date_slot",
-                    F.col("is_available").alias("init_avail"),
-                    F.col("patient_id").alias("init_holder"),
-                    F.col("is_available").alias("cur_avail"),
-                    F.col("patient_id").alias("cur_holder")))
+_SERVED = ("seq bigint, status string, op string, doctor_name string, date_slot string, init_avail boolean, "
+           "init_holder bigint, cur_avail boolean, cur_holder bigint")
 
 
-def _named_keys(changes: DataFrame) -> DataFrame:
-    old = changes.select("doctor_name", F.col("slot").alias("date_slot"))
-    new = changes.filter(F.col("op") == "reschedule") \
-        .select("doctor_name", F.col("new_slot").alias("date_slot"))
-    return old.unionByName(new).dropDuplicates()
+@dataclass
+class Replay:
+    """What a replayed log did.
 
+    ``outcomes`` holds the request columns and ``status``; ``slots`` every input
+    row with its new is_available and patient_id; ``history`` the state of each
+    class (``CLASS_KEY``) after every request that changed it: seq, op,
+    cur_avail, cur_holder.
+    """
+    outcomes: DataFrame
+    slots: DataFrame
+    history: DataFrame
 
-def plan_rounds(changes: DataFrame, max_group_requests: int) -> tuple[DataFrame, int]:
-    """Tag each request with a round so no doctor exceeds the bound per round.
 
-    Seq is cut into equal-width buckets; per bucket, the largest per-doctor
-    count bounds every doctor's share, and buckets are packed greedily into
-    rounds. Only one row per bucket reaches the driver.
-    """
-    if changes.count() <= max_group_requests:
-        return changes.withColumn("_round", F.lit(0)), 1
-    top = changes.groupBy("doctor_name").count().agg(
-        F.max("count").alias("m"), F.sum("count").alias("n"),
-    ).first()
-    if top is None or top["m"] is None or top["m"] <= max_group_requests:
-        return changes.withColumn("_round", F.lit(0)), 1
-    lo, hi = changes.agg(F.min("seq"), F.max("seq")).first()
-    buckets = max(256, 4 * math.ceil(top["n"] / max_group_requests))
-    width = (hi - lo + 1) / buckets
-    bucket = F.least(F.floor((F.col("seq") - F.lit(lo)) / F.lit(width)).cast("int"),
-                     F.lit(buckets - 1))
-    tagged = changes.withColumn("_bucket", bucket)
-    peaks = dict(tagged.groupBy("doctor_name", "_bucket").count()
-                 .groupBy("_bucket").agg(F.max("count")).collect())
-    round_of, current, load = [], 0, 0
-    for b in range(buckets):
-        p = peaks.get(b, 0)
-        if load and load + p > max_group_requests:
-            current, load = current + 1, 0
-        load += p
-        round_of.append(current)
-    rounds = F.element_at(F.array(*[F.lit(r) for r in round_of]), F.col("_bucket") + 1)
-    return tagged.withColumn("_round", rounds).drop("_bucket"), current + 1
-
-
-def _fold_round(requests: DataFrame, classes: DataFrame) -> DataFrame:
-    req = requests.select(*REQUEST_COLUMNS)
-    keys = _named_keys(requests)
-    shipped = classes.join(keys, ["doctor_name", "date_slot"], "left_semi")
-    return (req.groupBy("doctor_name")
-            .cogroup(shipped.groupBy("doctor_name"))
-            .applyInArrow(_fold_doctor, FOLD_SCHEMA))
-
-
-def replay(slots: DataFrame, changes: DataFrame,
-           max_group_requests: int = DEFAULT_MAX_GROUP_REQUESTS) -> tuple[DataFrame, DataFrame]:
+def slot_classes(slots: DataFrame) -> DataFrame:
+    """Distinct (doctor, date_slot, is_available, patient_id)."""
+    return slots.select("doctor_name", "date_slot", F.col("is_available").alias("init_avail"),
+                        F.col("patient_id").alias("init_holder")).distinct()
+
+
+def _target() -> Column:
+    """The slot that a request wants to take, or that it wants to free if it takes none."""
+    return F.when(F.col("op") == "reschedule", F.col("new_slot")).otherwise(F.col("slot"))
+
+
+def _restless_keys(slots: DataFrame, changes: DataFrame) -> DataFrame:
+    """(doctor_name, key, root) of all slots that a request may free or move an appointment to."""
+    holders = slots.filter("patient_id is not null").select(
+        "doctor_name", F.col("date_slot").alias("slot"), F.col("patient_id").alias("id_number"))
+    holders = holders.unionByName(changes.filter("op != 'cancel'").select(
+        "doctor_name", _target().alias("slot"), "id_number"))
+    able = changes.filter("op != 'book'").join(holders, ["doctor_name", "slot", "id_number"], "left_semi")
+    return stage(key_groups(able.select("doctor_name", F.col("slot").alias("key"), _target().alias("root"))), "key-groups")
+
+
+def _serve(key, requests: pa.Table, classes: pa.Table) -> pa.Table:
+    """Serve the requests of some groups in seq order: outcomes, and classes as they changed."""
+    states = SlotStates()
+    cls = classes.select(CLASS_KEY).to_pylist()
+    for c in cls:
+        states.add((c["doctor_name"], c["date_slot"]), c["init_avail"], c["init_holder"])
+    rows = []
+    asked = requests.select(["seq", "op", "doctor_name", "slot", "new_slot", "id_number"]).sort_by("seq").to_pydict()
+    for seq, op, doctor, slot, new_slot, patient in zip(*asked.values()):
+        before = None
+        if op == "reschedule" and slot == new_slot:
+            before = list(zip(states.available, states.holder))
+        status, written = states.apply(op, (doctor, slot), (doctor, new_slot), patient)
+        rows.append((seq, status) + (None,) * 7)
+        for c in dict.fromkeys(written):
+            now = states.available[c], states.holder[c]
+            if before is None or before[c] != now:
+                rows.append((seq, None, op, *cls[c].values(), *now))
+    columns = zip(*rows) if rows else [()] * 9
+    return pa.table([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
+
+
+_ARROW = pa.schema([
+    ("seq", pa.int64()), ("status", pa.string()), ("op", pa.string()), ("doctor_name", pa.string()),
+    ("date_slot", pa.string()), ("init_avail", pa.bool_()), ("init_holder", pa.int64()),
+    ("cur_avail", pa.bool_()), ("cur_holder", pa.int64())])
+
+
+def _serve_groups(requests: DataFrame, classes: DataFrame, calls: int) -> DataFrame:
+    """Serve requests (with their ``root``) and classes (with their ``group``) in so many calls."""
+    def dealt(rows: DataFrame, group: str):
+        call = F.pmod(F.xxhash64("doctor_name", group), F.lit(calls))
+        return rows.withColumn("call", call).groupBy("call")
+
+    return dealt(requests, "root").cogroup(dealt(classes, "group")).applyInArrow(_serve, _SERVED)
+
+
+def _first_bookings(calm: DataFrame) -> DataFrame:
+    """(doctor_name, date_slot, first, winner): the first booking of each calm slot."""
+    return calm.filter("op = 'book'").groupBy("doctor_name", F.col("target").alias("date_slot")).agg(
+        F.min("seq").alias("first"), F.min_by("id_number", "seq").alias("winner"))
+
+
+def _calm_outcomes(slots: DataFrame, calm: DataFrame) -> DataFrame:
+    """Outcomes of requests for calm slots."""
+    keys = slots.groupBy("doctor_name", "date_slot").agg(
+        F.coalesce(F.bool_or("is_available"), F.lit(False)).alias("open"))
+    keys = keys.join(_first_bookings(calm), ["doctor_name", "date_slot"], "left")
+    # Whether the slot is open at the request's turn.
+    still_open = F.col("open") & (F.col("first").isNull() | (F.col("seq") <= F.col("first")))
+    status = (F.when(F.col("op") == "cancel", "not_found")
+              .when(F.col("op") == "reschedule", F.when(still_open, "not_found").otherwise("new_slot_unavailable"))
+              .when(F.col("open").isNull(), "no_slot").when(still_open, "booked").otherwise("already_booked"))
+    return calm.join(keys.withColumnRenamed("date_slot", "target"), ["doctor_name", "target"], "left").select(
+        *REQUEST_COLUMNS, status.alias("status"))
+
+
+def replay(slots: DataFrame, changes: DataFrame, rows_at_once: int = ROWS_AT_ONCE) -> Replay:
     """Apply valid change requests in seq order.
 
-    ``slots`` is the working slot table; ``changes`` holds valid requests
-    (seq, received_at, op, doctor_name, slot, new_slot, id_number), op in
-    book, cancel, reschedule. Returns (outcomes, updated slots): outcomes are
-    the request columns plus ``status``; the updated table has every input
-    row once with new is_available/patient_id.
+    ``slots`` is the working slot table. ``changes`` holds valid requests
+    (``REQUEST_COLUMNS``) with op book, cancel or reschedule, each seq once. Both are
+    read several times, so pass stored tables.
     """
-    checkpoint_root(slots.sparkSession)
-    classes = slot_classes(slots)
-    tagged, n_rounds = plan_rounds(changes, max_group_requests)
-    outcome_cols = [*REQUEST_COLUMNS, "status"]
-    if n_rounds == 1:
-        folded = stage(_fold_round(tagged, classes), "replay-fold")
-        outcomes = folded.filter(F.col("kind") == "outcome").select(*outcome_cols)
-        finals = folded.filter(F.col("kind") == "class").select(*CLASS_KEY, "cur_avail",
-                                                                 "cur_holder")
-        return outcomes, apply_class_states(slots, finals)
-    tagged = stage(tagged, "replay-requests")
-    outcome_parts = []
-    for r in range(n_rounds):
-        folded = stage(_fold_round(tagged.filter(F.col("_round") == r), classes), "replay-fold")
-        outcome_parts.append(folded.filter(F.col("kind") == "outcome").select(*outcome_cols))
-        finals = folded.filter(F.col("kind") == "class").select(
-            *CLASS_KEY, F.col("cur_avail").alias("_a"), F.col("cur_holder").alias("_h"),
-            F.lit(True).alias("_hit"))
-        classes = stage(_apply_classes(classes, finals), "replay-classes")
-    outcomes = outcome_parts[0]
-    for part in outcome_parts[1:]:
-        outcomes = outcomes.unionByName(part)
-    return outcomes, apply_class_states(slots, classes)
-
-
-def _null_safe_on(left: DataFrame, right: DataFrame, pairs):
-    cond = None
-    for lc, rc in pairs:
-        c = left[lc].eqNullSafe(right[rc])
-        cond = c if cond is None else cond & c
-    return cond
-
-
-def _apply_classes(classes: DataFrame, finals: DataFrame) -> DataFrame:
-    f = finals.select(*[F.col(c).alias("_k_" + c) for c in CLASS_KEY], "_a", "_h", "_hit")
-    joined = classes.join(f, _null_safe_on(classes, f, [(c, "_k_" + c) for c in CLASS_KEY]),
-                          "left")
-    return joined.select(
-        *CLASS_KEY,
-        F.when(F.col("_hit"), F.col("_a")).otherwise(F.col("cur_avail")).alias("cur_avail"),
-        F.when(F.col("_hit"), F.col("_h")).otherwise(F.col("cur_holder")).alias("cur_holder"))
+    roots = _restless_keys(slots, changes)
+    of_target = roots.select("doctor_name", F.col("key").alias("target"), "root")
+    dealt = changes.withColumn("target", _target()).join(of_target, ["doctor_name", "target"], "left")
+    linked, calm = dealt.filter("root is not null"), dealt.filter("root is null")
+    of_slot = roots.toDF("doctor_name", "date_slot", "group")
+    classes = slot_classes(slots).join(of_slot, ["doctor_name", "date_slot"])
+    tasks = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    calls = max(tasks, ceil(changes.count() / rows_at_once))
+    served = stage(_serve_groups(linked, classes, calls), "served")
+    outcomes = linked.select(*REQUEST_COLUMNS).join(served.filter("status is not null").select("seq", "status"), "seq")
+    served = served.filter("status is null").select(*CLASS_KEY, "seq", "op", "cur_avail", "cur_holder")
+
+    won = _first_bookings(calm)
+    calm_history = slot_classes(slots).filter("init_avail").join(won, ["doctor_name", "date_slot"]).select(
+        *CLASS_KEY, F.col("first").alias("seq"), F.lit("book").alias("op"), F.lit(False).alias("cur_avail"),
+        F.col("winner").alias("cur_holder"))
+    booked = slots.join(won, ["doctor_name", "date_slot"], "left")
+    taken = F.col("is_available") & F.col("winner").isNotNull()
+    booked = booked.withColumns({"patient_id": F.when(taken, F.col("winner")).otherwise(F.col("patient_id")),
+                                 "is_available": F.when(taken, False).otherwise(F.col("is_available"))})
+    return Replay(outcomes.unionByName(_calm_outcomes(slots, calm)),
+                  apply_class_states(booked.select(slots.columns), last_states(served)),
+                  served.unionByName(calm_history))
+
+
+def last_states(history: DataFrame) -> DataFrame:
+    """The state each class of ``history`` ends in."""
+    last = history.groupBy(*CLASS_KEY).agg(F.max(F.struct("seq", "cur_avail", "cur_holder")).alias("_last"))
+    return last.select(*CLASS_KEY, "_last.cur_avail", "_last.cur_holder")
 
 
 def apply_class_states(slots: DataFrame, classes: DataFrame) -> DataFrame:
     """Rewrite each slot row's availability and holder from its class's state."""
-    changed = classes.filter(
-        ~F.col("cur_avail").eqNullSafe(F.col("init_avail"))
-        | ~F.col("cur_holder").eqNullSafe(F.col("init_holder")))
-    c = changed.select(*[F.col(k).alias("_c_" + k) for k in CLASS_KEY],
-                       F.col("cur_avail").alias("_a"), F.col("cur_holder").alias("_h"),
-                       F.lit(True).alias("_hit"))
-    on = _null_safe_on(slots, c, [("doctor_name", "_c_doctor_name"),
-                                  ("date_slot", "_c_date_slot"),
-                                  ("is_available", "_c_init_avail"),
-                                  ("patient_id", "_c_init_holder")])
-    joined = slots.join(c, on, "left")
-    cols = []
-    for name in slots.columns:
-        if name == "is_available":
-            cols.append(F.when(F.col("_hit"), F.col("_a")).otherwise(F.col("is_available"))
-                        .alias("is_available"))
-        elif name == "patient_id":
-            cols.append(F.when(F.col("_hit"), F.col("_h")).otherwise(F.col("patient_id"))
-                        .alias("patient_id"))
-        else:
-            cols.append(slots[name])
-    return joined.select(*cols)
+    state = classes.select(*[F.col(k).alias(f"_{k}") for k in CLASS_KEY], F.col("cur_avail").alias("_avail"),
+                           F.col("cur_holder").alias("_holder"), F.lit(True).alias("_changed"))
+    joined = slots.join(state, (F.col("doctor_name") == F.col("_doctor_name"))
+                        & (F.col("date_slot") == F.col("_date_slot"))
+                        & F.col("is_available").eqNullSafe(F.col("_init_avail"))
+                        & F.col("patient_id").eqNullSafe(F.col("_init_holder")), "left")
+    changed = {"is_available": "_avail", "patient_id": "_holder"}
+    return joined.select(*[F.when(F.col("_changed"), F.col(changed[c])).otherwise(F.col(c)).alias(c)
+                           if c in changed else c for c in slots.columns])

@@ -23,9 +23,10 @@ REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot"
 
 @dataclass
 class LogResult:
-    """Outcomes (request columns + status) and the updated slot table."""
+    """Outcomes (request columns + status), the updated slot table and how it came about."""
     outcomes: DataFrame
     slots: DataFrame
+    history: DataFrame
 
 
 def _split(validated: DataFrame, ops) -> tuple[DataFrame, DataFrame]:
@@ -35,8 +36,7 @@ def _split(validated: DataFrame, ops) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
-def run_log(slots: DataFrame, validated: DataFrame, ops=CHANGE_OPS,
-            max_group_requests: int = replay.DEFAULT_MAX_GROUP_REQUESTS) -> LogResult:
+def run_log(slots: DataFrame, validated: DataFrame, ops=CHANGE_OPS) -> LogResult:
     """Replay the valid requests of ``ops`` in seq order (see operators.replay).
 
     The requests of ``ops`` are staged once: validation is then not
@@ -45,8 +45,8 @@ def run_log(slots: DataFrame, validated: DataFrame, ops=CHANGE_OPS,
     reqs = stage(validated.filter(F.col("op").isin(*ops)).select(*REQUEST_COLUMNS, "status"),
                  "log-requests")
     valid, invalid = _split(reqs, ops)
-    outcomes, updated = replay.replay(slots, valid, max_group_requests)
-    return LogResult(outcomes.unionByName(invalid), updated)
+    done = replay.replay(slots, valid)
+    return LogResult(done.outcomes.unionByName(invalid), done.slots, done.history)
 
 
 def booking_log(spark: SparkSession, data_dir: str, ops=CHANGE_OPS) -> LogResult:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chairside.functions import text
 from chairside.functions.dates import parse_day
-from chairside.operators import routing_model, transcripts, updates
+from chairside.operators import request_text, routing_model, transcripts, updates
 from chairside.operators.sizing import broadcast_if_small
 from chairside.plans import inputs
 from chairside.session import new_work_dir
@@ -249,3 +249,28 @@ def route_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     logging.getLogger(__name__).info("router test accuracy %s (model saved to %s/model)",
                                      metrics, out)
     return result.select("conv_id", "turn", "predicted")
+
+
+def audit_booking_confirmations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message that told a patient they were booked, compared with the slot table.
+
+    The doctor, date and time are read back from the message. 'confirmed' means
+    that the slot is taken by this patient; the other statuses say what is
+    there instead.
+    """
+    said = _messages(spark, data_dir).filter(
+        (F.col("name") == transcripts.BOOKING) & F.lower("content").contains("booked!"))
+    date, time = (F.get(found(F.col("content")), 0) for found in (request_text.all_dates, request_text.all_times))
+    said = said.select("conv_id", "turn", "id_number", request_text.first_doctor(F.col("content")).alias("doctor_name"),
+                       date.alias("_date"), time.alias("_time")).withColumn(
+        "slot", F.nullif(F.concat_ws(" ", "_date", "_time"), F.lit("")))
+    # One row per slot, with all patients that its copies name.
+    taken = ~F.col("is_available") & F.col("patient_id").isNotNull()
+    table = inputs.slots(spark, data_dir).groupBy("doctor_name", F.col("date_slot").alias("slot")).agg(
+        F.coalesce(F.bool_or("is_available"), F.lit(False)).alias("_open"),
+        F.collect_set(F.when(taken, F.col("patient_id"))).alias("_patients"))
+    status = (F.when(F.col("doctor_name").isNull() | F.col("_date").isNull() | F.col("_time").isNull(), "unclear")
+              .when(F.array_contains("_patients", F.col("id_number")), "confirmed")
+              .when(F.col("_open"), "still_open").when(F.col("_open").isNotNull(), "not_theirs").otherwise("no_slot"))
+    return said.join(table, ["doctor_name", "slot"], "left").select(
+        "conv_id", "turn", "id_number", "doctor_name", "slot", status.alias("status"))

@@ -48,18 +48,24 @@ def doctor_day_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return availability.doctor_day_status(inputs.slots(spark, data_dir))
 
 
-def availability_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The by-specialization answer for every (specialization, day) present.
+def write_calendar(calendar: DataFrame, path: str, replace_months: bool = False) -> None:
+    """Write a calendar partitioned by month (YYYY-MM of the date).
 
-    The calendar is written partitioned by month (YYYY-MM of the date) so
-    later lookups read only the months they ask about. Each month gets a file
-    per specialization at most.
+    Later lookups then read only the months they ask about. Each month gets a
+    file per specialization at most. With ``replace_months`` the months of ``calendar``
+    take the place of those at ``path``, and all others stay.
     """
-    cal = availability.specialization_calendar(inputs.slots(spark, data_dir))
     month = F.concat_ws("-", F.substring("date", 7, 4), F.substring("date", 4, 2))
+    writer = calendar.withColumn("month", month).repartition("month", "specialization").write.partitionBy("month")
+    if replace_months:
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path)
+
+
+def availability_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The by-specialization answer for every (specialization, day) present, written by month."""
     out = new_work_dir(spark, "calendar")
-    cal.withColumn("month", month).repartition("month", "specialization") \
-        .write.partitionBy("month").parquet(out)
+    write_calendar(availability.specialization_calendar(inputs.slots(spark, data_dir)), out)
     return spark.read.parquet(out).select("specialization", "date", "status", "doctors")
 
 

@@ -9,12 +9,6 @@ import pytest
 
 from chairside.session import build_session
 
-ROSTER = ["kestrel amberly", "rowan maddock", "sunniva dale", "dario milne", "saskia wynter",
-          "mikel garrow", "livia brandt", "janika sorrel", "emeka jorvik", "joren dahl"]
-SPECIALTIES = ["general_dentist", "cosmetic_dentist", "prosthodontist", "pediatric_dentist",
-               "emergency_dentist", "oral_surgeon", "orthodontist"]
-
-
 def _data_root() -> Path:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -49,47 +43,46 @@ def odd_dir() -> str:
     return str(_data_root() / "odd")
 
 
-@pytest.fixture(scope="session")
-def roster(spark):
-    rows = [(i, n, SPECIALTIES[i % len(SPECIALTIES)]) for i, n in enumerate(ROSTER)]
-    return spark.createDataFrame(rows, "doctor_id bigint, doctor_name string, specialization string")
+# A made-up clinic for tests that need no more: one orthodontist, two oral surgeons.
+CLINIC = {"ada finch": "orthodontist", "bo lindqvist": "oral_surgeon", "cy marsh": "oral_surgeon"}
 
 
-@pytest.fixture(scope="session")
-def specialties(spark):
-    return spark.createDataFrame([(s, s.replace("_", " ")) for s in SPECIALTIES],
-                                 "specialization string, label string")
+def make_roster(spark, doctors: dict[str, str]):
+    """A roster from {doctor_name: specialization}."""
+    return spark.createDataFrame([(i, *d) for i, d in enumerate(doctors.items())],
+                                 "doctor_id bigint, doctor_name string, specialization string")
 
 
-# The slot rows of the hand-derived golden cases (made up for the tests).
-GOLDEN_SLOTS = [
-    (0, "08-08-2024 20:00", "general_dentist", "joren dahl", True, None),
-    (1, "08-08-2024 08:00", "general_dentist", "joren dahl", True, None),
-    (2, "08-08-2024 08:30", "general_dentist", "joren dahl", False, "2000197.0"),
-    (3, "08-08-2024 12:00", "general_dentist", "emeka jorvik", True, None),
-    (4, "08-08-2024 00:30", "general_dentist", "emeka jorvik", True, None),
-    (5, "08-08-2024 09:00", "orthodontist", "kestrel amberly", False, "2000182.0"),
-    (6, "09-08-2024 14:00", "orthodontist", "kestrel amberly", True, None),
-]
+def make_slots(spark, rows):
+    """A raw availability file from (doctor_name, date_slot, is_available, patient_to_attend), in file order."""
+    from chairside import schemas
+    return spark.createDataFrame([(i, slot, CLINIC.get(doctor.strip().lower()), doctor, is_open, patient)
+                                  for i, (doctor, slot, is_open, patient) in enumerate(rows)], schemas.APPOINTMENT_SLOTS)
 
 
-@pytest.fixture(scope="session")
-def golden_raw(spark):
+def make_requests(spark, rows):
+    """Requests, a minute apart, from (seq, op, doctor_name, specialization, slot, new_slot, id_number)."""
+    import datetime
+
     from chairside import schemas
-    return spark.createDataFrame(GOLDEN_SLOTS, schemas.APPOINTMENT_SLOTS)
+    start = datetime.datetime(2025, 3, 3, 7, 0)
+    return spark.createDataFrame([(r[0], start + datetime.timedelta(minutes=r[0]), *r[1:]) for r in rows],
+                                 schemas.BOOKING_REQUESTS)
 
 
-@pytest.fixture(scope="session")
-def golden_slots(golden_raw):
-    from chairside.sources.slot_file import normalize_slots
-    return normalize_slots(golden_raw)
+def write_tables(folder, **tables) -> str:
+    """Write tables as a data folder that jobs can read; returns its path."""
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}.parquet")
+    return str(folder)
 
 
-def make_requests(spark, rows):
-    """Request rows (seq, op, doctor_name, specialization, slot, new_slot, id_number)."""
-    import datetime
+@pytest.fixture(scope="session")
+def roster(spark):
+    return make_roster(spark, CLINIC)
 
-    from chairside import schemas
-    t0 = datetime.datetime(2024, 8, 1, 9, 0, 0)
-    full = [(r[0], t0 + datetime.timedelta(minutes=r[0]), *r[1:]) for r in rows]
-    return spark.createDataFrame(full, schemas.BOOKING_REQUESTS)
+
+@pytest.fixture(scope="session")
+def specialties(spark):
+    return spark.createDataFrame([("orthodontist", "Orthodontist"), ("oral_surgeon", "Oral surgeon")],
+                                 "specialization string, label string")

@@ -1,102 +1,95 @@
-"""Availability answers on the hand-derived golden slot table."""
+"""Availability answers and bookings from them, on a few made-up slots."""
 
 from pyspark.sql import functions as F
 
-from chairside.operators import availability, replies
+from chairside.operators import availability, replies, updates
 from chairside.operators.validate import validate_requests
-from tests.conftest import make_requests
-
-
-def _answers(spark, roster, specialties, golden_slots, rows):
-    v = validate_requests(make_requests(spark, rows), roster, specialties)
-    a1 = availability.answer_by_doctor(v, availability.doctor_day_status(golden_slots))
-    a2 = availability.answer_by_specialization(
-        v, availability.specialization_calendar(golden_slots))
-    return a1, a2
-
-
-def test_by_doctor(spark, roster, specialties, golden_slots):
-    rows = [(1, "by_doctor", " Joren Dahl ", None, "08-08-2024", None, None),
-            (2, "by_doctor", "kestrel amberly", None, "08-08-2024", None, None),
-            (3, "by_doctor", "kestrel amberly", None, "31-02-2024", None, None),
-            (4, "by_doctor", "nobody", None, "8-8-2024", None, None)]
-    a1, _ = _answers(spark, roster, specialties, golden_slots, rows)
-    a1 = a1.withColumn("reply", replies.doctor_reply(
-        F.col("status"), F.col("doctor_name"), F.col("date"), F.col("times")))
-    got = {r.seq: r for r in a1.collect()}
-    assert got[1].status == "available" and got[1].times == ["20:00", "08:00"]
-    assert got[1].reply == "Availability for Dr. Joren Dahl on 08-08-2024:\nAvailable slots: 20:00, 08:00"
-    assert got[2].status == "fully_booked"
-    assert got[2].reply == "Dr. Kestrel Amberly has no available slots on 08-08-2024. All slots are booked."
-    assert got[3].status == "no_schedule"
-    assert got[3].reply == "Dr. Kestrel Amberly is not available on 31-02-2024."
-    assert got[4].status == "invalid_doctor" and got[4].doctor_name is None
-
-
-def test_by_specialization(spark, roster, specialties, golden_slots):
-    rows = [(1, "by_specialization", None, "general_dentist", "08-08-2024", None, None),
-            (2, "by_specialization", None, "orthodontist", "08-08-2024", None, None),
-            (3, "by_specialization", None, "oral_surgeon", "08-08-2024", None, None),
-            (4, "by_specialization", None, "podiatrist", "08-08-2024", None, None)]
-    _, a2 = _answers(spark, roster, specialties, golden_slots, rows)
-    a2 = a2.withColumn("reply", replies.specialization_reply(
-        F.col("status"), F.col("specialization"), F.col("date"), F.col("doctors")))
-    got = {r.seq: r for r in a2.collect()}
-    assert got[1].status == "available"
-    assert [(d.doctor_name, d.times) for d in got[1].doctors] == [
-        ("emeka jorvik", ["12:00 PM", "12:30 AM"]), ("joren dahl", ["8:00 PM", "8:00 AM"])]
-    assert got[1].reply == ("Available general dentist appointments on 08-08-2024:\n\n"
-                            "Dr. Emeka Jorvik:\n12:00 PM, 12:30 AM\n\n"
-                            "Dr. Joren Dahl:\n8:00 PM, 8:00 AM")
-    assert got[2].status == "fully_booked"
-    assert got[2].reply == "No available slots for orthodontist on 08-08-2024. All slots are booked."
-    assert got[3].status == "no_schedule"
-    assert got[3].reply == ("No oral surgeon appointments available on 08-08-2024. "
-                            "Please try another date.")
-    assert got[4].status == "invalid_specialization" and got[4].reply is None
-
-
-def test_open_row_without_time_is_an_error(spark, roster, specialties):
-    from chairside import schemas
-    from chairside.sources.slot_file import normalize_slots
-    # A date-only open row (made up) cannot be listed.
-    raw = spark.createDataFrame([(0, "08-08-2024", "general_dentist", "joren dahl", True, None),
-                                 (1, "08-08-2024 09:00", "general_dentist", "joren dahl", True, "")],
-                                schemas.APPOINTMENT_SLOTS)
-    slots = normalize_slots(raw)
-    rows = [(1, "by_doctor", "joren dahl", None, "08-08-2024", None, None),
-            (2, "by_specialization", None, "general_dentist", "08-08-2024", None, None)]
-    a1, a2 = _answers(spark, roster, specialties, slots, rows)
-    assert a1.first().status == "error"
-    assert a2.first().status == "error"
-
-
-def test_check_and_book_golden(spark, roster, specialties, golden_slots):
-    from chairside.operators import updates
-    rows = [(i, "by_specialization", None, "general_dentist", "08-08-2024", None, 1000000 + i)
-            for i in range(1, 6)]
-    v = validate_requests(make_requests(spark, rows), roster, specialties)
-    outcomes, table = updates.check_and_book(
-        golden_slots, v.select("seq", "status", "specialization", "slot", "id_number"))
-    got = {r.seq: (r.status, r.doctor_name, r.date_slot) for r in outcomes.collect()}
-    assert got == {1: ("booked", "emeka jorvik", "08-08-2024 12:00"),
-                   2: ("booked", "emeka jorvik", "08-08-2024 00:30"),
-                   3: ("booked", "joren dahl", "08-08-2024 20:00"),
-                   4: ("booked", "joren dahl", "08-08-2024 08:00"),
-                   5: ("fully_booked", None, None)}
-    held = {r.slot_seq: r.patient_id for r in table.collect() if r.is_available is False}
-    assert held == {3: 1000001, 4: 1000002, 0: 1000003, 1: 1000004, 2: 2000197, 5: 2000182}
-
-
-def test_check_and_book_at_a_time(spark, roster, specialties, golden_slots):
-    from chairside.operators import updates
-    slots = ["08-08-2024 20:00", "08-08-2024 20:00", "08-08-2024 08:30", "08-08-2024 15:00", "08-08-2024"]
-    rows = [(i, "by_specialization", None, "general_dentist", slot, None, 1000000 + i)
-            for i, slot in enumerate(slots)]
-    v = validate_requests(make_requests(spark, rows), roster, specialties, match_time=True)
+from chairside.sources.slot_file import normalize_slots
+from tests.conftest import make_requests, make_slots
+
+DAY = "14-03-2025"
+
+
+def _ask(spark, roster, specialties, op, who, days=(DAY,), ids=None, match_time=False):
+    named = (who, None) if op == "by_doctor" else (None, who)
+    rows = [(i, op, *named, day, None, ids and ids + i) for i, day in enumerate(days)]
+    return validate_requests(make_requests(spark, rows), roster, specialties, match_time)
+
+
+def _doctor(spark, roster, specialties, slots, who, day=DAY):
+    answer = availability.answer_by_doctor(_ask(spark, roster, specialties, "by_doctor", who, [day]),
+                                           availability.doctor_day_status(normalize_slots(make_slots(spark, slots))))
+    row = answer.withColumn("reply", replies.doctor_reply(F.col("status"), F.col("doctor_name"), F.col("date"),
+                                                          F.col("times"))).first()
+    return row.status, row.reply
+
+
+def _specialization(spark, roster, specialties, slots, who):
+    answer = availability.answer_by_specialization(
+        _ask(spark, roster, specialties, "by_specialization", who),
+        availability.specialization_calendar(normalize_slots(make_slots(spark, slots))))
+    row = answer.withColumn("reply", replies.specialization_reply(
+        F.col("status"), F.col("specialization"), F.col("date"), F.col("doctors"))).first()
+    return row.status, row.reply
+
+
+def test_a_doctors_day(spark, roster, specialties):
+    def ask(*args):
+        return _doctor(spark, roster, specialties, *args)
+
+    # Open times keep the file's order and repeats; an unknown availability is not open.
+    slots = [("ada finch", f"{DAY} {t}", is_open, None) for t, is_open in
+             [("17:00", True), ("08:15", True), ("17:00", True), ("09:00", False), ("09:30", None)]]
+    assert ask(slots, "ADA finch ") == (
+        "available", f"Availability for Dr. Ada Finch on {DAY}:\nAvailable slots: 17:00, 08:15, 17:00")
+    assert ask(slots[3:], "ada finch") == (
+        "fully_booked", f"Dr. Ada Finch has no available slots on {DAY}. All slots are booked.")
+    assert ask(slots, "ada finch", "15-03-2025") == ("no_schedule", "Dr. Ada Finch is not available on 15-03-2025.")
+    assert ask(slots, "nobody") == ("invalid_doctor", None)
+    # An open row without a time cannot be listed.
+    assert ask(slots + [("ada finch", DAY, True, None)], "ada finch") == ("error", None)
+
+
+def test_a_specializations_day(spark, roster, specialties):
+    def ask(*args):
+        return _specialization(spark, roster, specialties, *args)
+
+    slots = [("cy marsh", f"{DAY} 13:05", True, None), ("bo lindqvist", f"{DAY} 12:00", True, None),
+             ("cy marsh", f"{DAY} 00:10", True, None), ("ada finch", f"{DAY} 10:00", False, "3000001.0")]
+    assert ask(slots, "oral_surgeon") == ("available", (
+        f"Available oral surgeon appointments on {DAY}:\n\nDr. Bo Lindqvist:\n12:00 PM\n\n"
+        "Dr. Cy Marsh:\n1:05 PM, 12:10 AM"))
+    assert ask(slots, "orthodontist") == (
+        "fully_booked", f"No available slots for orthodontist on {DAY}. All slots are booked.")
+    assert ask(slots[3:], "oral_surgeon") == (
+        "no_schedule", f"No oral surgeon appointments available on {DAY}. Please try another date.")
+    assert ask(slots, "surgeon") == ("invalid_specialization", None)
+    assert ask(slots + [("bo lindqvist", DAY, True, None)], "oral_surgeon") == ("error", None)
+
+
+SURGEONS = [("cy marsh", f"{DAY} 11:00", True, None), ("bo lindqvist", f"{DAY} 15:00", True, None),
+            ("bo lindqvist", f"{DAY} 11:00", True, None), ("cy marsh", f"{DAY} 16:00", False, "3000009.0")]
+
+
+def _check_and_book(spark, roster, specialties, wishes, match_time=False):
+    asked = _ask(spark, roster, specialties, "by_specialization", "oral_surgeon", wishes, 3_000_100, match_time)
     outcomes, table = updates.check_and_book(
-        golden_slots, v.select("seq", "status", "specialization", "slot", "id_number"), match_time=True)
-    got = {r.seq: (r.status, r.date_slot) for r in outcomes.collect()}
-    assert got == {0: ("booked", "08-08-2024 20:00"), 1: ("fully_booked", None), 2: ("fully_booked", None),
-                   3: ("no_schedule", None), 4: ("invalid_date", None)}
-    assert {r.slot_seq for r in table.collect() if r.patient_id == 1000000} == {0}
+        normalize_slots(make_slots(spark, SURGEONS)),
+        asked.select("seq", "status", "specialization", "slot", "id_number"), match_time)
+    return ({r.seq: r.date_slot and f"{r.doctor_name} {r.date_slot[11:]}" or r.status for r in outcomes.collect()},
+            {r.slot_seq: r.patient_id for r in table.collect() if r.is_available is False})
+
+
+def test_each_request_books_the_next_slot_listed(spark, roster, specialties):
+    outcomes, held = _check_and_book(spark, roster, specialties, [DAY] * 4 + ["15-03-2025"])
+    assert outcomes == {0: "bo lindqvist 15:00", 1: "bo lindqvist 11:00", 2: "cy marsh 11:00",
+                        3: "fully_booked", 4: "no_schedule"}
+    assert held == {1: 3_000_100, 2: 3_000_101, 0: 3_000_102, 3: 3_000_009}
+
+
+def test_requests_for_a_time(spark, roster, specialties):
+    wishes = [f"{DAY} {t}" for t in ("11:00", "16:00", "11:00", "11:00", "07:00")] + [DAY]
+    outcomes, held = _check_and_book(spark, roster, specialties, wishes, match_time=True)
+    assert outcomes == {0: "bo lindqvist 11:00", 1: "fully_booked", 2: "cy marsh 11:00", 3: "fully_booked",
+                        4: "no_schedule", 5: "invalid_date"}
+    assert held == {2: 3_000_100, 0: 3_000_102, 3: 3_000_009}

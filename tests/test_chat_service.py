@@ -1,4 +1,4 @@
-"""The chat service on made-up messages: it books only what is asked, at the time asked."""
+"""The chat service and the confirmations it gives, on made-up messages."""
 
 import datetime
 import json
@@ -7,64 +7,74 @@ import pytest
 
 from chairside import schemas
 from chairside.operators.transcripts import append_replies
+from chairside.plans.chat import audit_booking_confirmations
 from chairside.plans.service import chat_request_service
+from tests.conftest import make_slots, write_tables
 
-MESSAGES = {
-    1: "Any general dentist available on 08-08-2024?",
-    2: "Check and book a general dentist available on 08-08-2024 at 8:00 PM",
-    3: "Check availability and book a general dentist on 08-08-2024 at 3:00 PM",
-    4: "Is Dr. Joren Dahl available on 08-08-2024?",
-    5: "Book Dr. Livia Brandt on 10-08-2024 09:00",
-    6: "Check and book an oral surgeon on 10-08-2024 at 9:00 AM",
-    7: "Check and book an oral surgeon on 10-08-2024",
-    8: "Check and book an oral surgeon on 10-08-2024 at 9:00 AM",
-    9: "Cancel my appointment with Dr. Livia Brandt on 10-08-2024 09:00",
-    10: "Check and book an oral surgeon on 10-08-2024 at 9:00 AM",
-}
-PATIENTS = {9: 2000205}
-# Three oral surgeons at one time, the last also later that day.
-SURGEONS = [(100 + i, f"10-08-2024 {time}", "oral_surgeon", name, True, None) for i, (name, time) in enumerate(
-    [("dario milne", "09:00"), ("livia brandt", "09:00"), ("saskia wynter", "09:00"), ("saskia wynter", "10:00")])]
+DAY = "14-03-2025"
+AT = datetime.datetime(2025, 3, 3, 8, 0)
 
-
-@pytest.fixture(scope="module")
-def conversations(spark, golden_raw, roster, specialties, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("chat"))
-    t0 = datetime.datetime(2024, 8, 1)
-    rows = [(i, t0 + datetime.timedelta(minutes=i), json.dumps({"id_number": PATIENTS.get(i, 2000200 + i), "messages": m}))
-            for i, m in MESSAGES.items()]
-    tables = {"appointment_slots": golden_raw.union(spark.createDataFrame(SURGEONS, schemas.APPOINTMENT_SLOTS)),
-              "doctor_roster": roster, "specialties": specialties,
-              "chat_envelopes": spark.createDataFrame(rows, schemas.CHAT_ENVELOPES)}
-    for name, table in tables.items():
-        table.write.parquet(f"{folder}/{name}.parquet")
-    said = {}
-    for r in sorted(chat_request_service(spark, folder).collect(), key=lambda r: r.turn):
-        said.setdefault(r.conv_id, []).append((r.name, r.content))
-    return said
+# Both surgeons at eleven, one of them also in the evening.
+SLOTS = [("cy marsh", f"{DAY} 11:00", True, None), ("bo lindqvist", f"{DAY} 11:00", True, None),
+         ("cy marsh", f"{DAY} 18:30", True, None), ("ada finch", f"{DAY} 09:00", True, None)]
 
 
-def test_a_question_books_nothing(conversations):
-    assert [name for name, _ in conversations[1]] == [None, "information_node"]
-    assert [name for name, _ in conversations[4]] == [None, "information_node"]
+def _serve(spark, roster, specialties, folder, *messages):
+    """The replies to messages that patients 3000001, 3000002, ... send in turn: lists of (name, content)."""
+    bodies = [(i, AT + datetime.timedelta(minutes=i), json.dumps({"id_number": patient, "messages": text}))
+              for i, (patient, text) in enumerate(messages)]
+    data_dir = write_tables(folder, appointment_slots=make_slots(spark, SLOTS), doctor_roster=roster,
+                            specialties=specialties, chat_envelopes=spark.createDataFrame(bodies, schemas.CHAT_ENVELOPES))
+    said = [[] for _ in messages]
+    for r in sorted(chat_request_service(spark, data_dir).collect(), key=lambda r: r.turn):
+        if r.turn:
+            said[r.conv_id].append((r.name, r.content))
+    return said
 
 
-def test_booking_takes_the_time_asked_for(conversations):
-    assert "20:00" in conversations[2][-1][1] and conversations[2][-1][0] == "booking_node"
-    assert "no open appointment at 15:00" in conversations[3][-1][1]
+def test_questions_book_nothing(spark, roster, specialties, tmp_path):
+    said = _serve(spark, roster, specialties, tmp_path, (3_000_001, f"Is an orthodontist available on {DAY}?"),
+                  (3_000_002, f"Is Dr. Ada Finch available on {DAY}?"))
+    assert [[name for name, _ in replies] for replies in said] == [["information_node"]] * 2
+    assert "9:00 AM" in said[1][0][1] or "09:00" in said[1][0][1]
 
 
-def test_each_request_takes_what_earlier_ones_left_open(conversations):
-    doctors = {i: name for i in (5, 6, 7, 8, 10) for name in ("Dario Milne", "Livia Brandt", "Saskia Wynter")
-               if "successfully booked" in conversations[i][-1][1] and name.lower() in conversations[i][-1][1].lower()}
-    assert doctors == {5: "Livia Brandt", 6: "Dario Milne", 7: "Saskia Wynter", 10: "Livia Brandt"}
-    assert "already booked" in conversations[8][-1][1]
+def test_each_request_takes_what_earlier_ones_left(spark, roster, specialties, tmp_path):
+    wish = f"Check and book an oral surgeon on {DAY}"
+    said = _serve(spark, roster, specialties, tmp_path,
+                  (3_000_001, f"{wish} at 11 am"), (3_000_002, f"{wish} at 11:00"), (3_000_003, f"{wish} at 11:00"),
+                  (3_000_004, f"{wish} at 4 pm"), (3_000_001, f"Cancel Dr. Bo Lindqvist on {DAY} 11:00, my appointment"),
+                  (3_000_005, wish), (3_000_006, wish), (3_000_007, wish))
+    booked = [replies[-1][1] if "successfully booked" in replies[-1][1] else None for replies in said]
+    assert [text and text.split("Dr. ")[1].split("\n")[0] for text in booked] == [
+        "Bo Lindqvist", "Cy Marsh", None, None, None, "Bo Lindqvist", "Cy Marsh", None]
+    assert "no open appointment at 16:00" in said[3][-1][1] and "successfully cancelled" in said[4][-1][1]
 
 
 def test_replies_follow_the_last_turn(spark):
-    old = spark.createDataFrame([(1, 0, None, "hi"), (1, 3, "information_node", "yes")],
-                                "conv_id bigint, turn bigint, name string, content string")
-    new = spark.createDataFrame([(1, 2, "booking_node", "b"), (1, 1, "booking_node", "a"), (9, 1, None, "new")],
+    stored = spark.createDataFrame([(7, 0, None, "hello"), (7, 4, "information_node", "which day?")],
+                                   "conv_id bigint, turn bigint, name string, content string")
+    new = spark.createDataFrame([(7, 9, "booking_node", "second"), (7, 8, "booking_node", "first"), (8, 1, None, "new")],
                                 "conv_id bigint, position int, name string, content string")
-    got = {(r.conv_id, r.turn, r.content) for r in append_replies(old, new).collect()}
-    assert got == {(1, 0, "hi"), (1, 3, "yes"), (1, 4, "a"), (1, 5, "b"), (9, 0, "new")}
+    got = {(r.conv_id, r.turn, r.content) for r in append_replies(stored, new).collect()}
+    assert got == {(7, 0, "hello"), (7, 4, "which day?"), (7, 5, "first"), (7, 6, "second"), (8, 0, "new")}
+
+
+def test_confirmations_against_the_slot_table(spark, roster, tmp_path):
+    said = {  # by turn
+        1: (f"Booked! Dr. Ada Finch on {DAY} 09:00", "booking_node"),
+        2: (f"You are BOOKED! dr. cy marsh, 14th March 2025 at 11:00 am", "booking_node"),
+        3: (f"booked! Dr. Bo Lindqvist {DAY} 11:00", "booking_node"),
+        4: (f"booked! Dr. Bo Lindqvist {DAY} 12:00", "booking_node"),
+        5: (f"booked! Dr. Bo Lindqvist {DAY}", "booking_node"),
+        6: ("booked!", "booking_node"),
+        7: (f"Dr. Ada Finch is booked on {DAY} 09:00", "booking_node"),
+        8: (f"booked! Dr. Ada Finch on {DAY} 09:00", "information_node"), 9: (None, "booking_node")}
+    rows = [(1, turn, 3_000_001, name, text, AT) for turn, (text, name) in said.items()]
+    slots = [("ada finch", f"{DAY} 09:00", False, "3000001.0"), ("cy marsh", f"{DAY} 11:00", False, "3000002"),
+             ("bo lindqvist", f"{DAY} 11:00", True, None)]
+    data_dir = write_tables(tmp_path, appointment_slots=make_slots(spark, slots), doctor_roster=roster,
+                            chat_messages=spark.createDataFrame(rows + rows[:1], schemas.CHAT_MESSAGES))
+    got = {r.turn: (r.slot, r.status) for r in audit_booking_confirmations(spark, data_dir).collect()}
+    assert got == {1: (f"{DAY} 09:00", "confirmed"), 2: (f"{DAY} 11:00", "not_theirs"), 3: (f"{DAY} 11:00", "still_open"),
+                   4: (f"{DAY} 12:00", "no_slot"), 5: (DAY, "unclear"), 6: (None, "unclear")}

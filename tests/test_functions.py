@@ -12,22 +12,22 @@ def _one(spark, expr, value, ddl="x string"):
 def test_strip_removes_unicode_space(spark):
     # Names with tabs, no-break spaces and newlines around them (made up).
     assert _one(spark, text.normalize_name, "\t Joren Dahl \n") == "joren dahl"
-    assert _one(spark, text.normalize_name, "john  doe") == "john  doe"
+    assert _one(spark, text.normalize_name, "ada  finch") == "ada  finch"
 
 
 def test_date_shapes(spark):
-    assert _one(spark, text.is_date_text, "08-08-2024")
-    assert not _one(spark, text.is_date_text, "08-08-2024\n")
-    assert not _one(spark, text.is_date_text, "8-8-2024")
+    assert _one(spark, text.is_date_text, "14-03-2025")
+    assert not _one(spark, text.is_date_text, "14-03-2025\n")
+    assert not _one(spark, text.is_date_text, "4-3-2025")
     assert _one(spark, text.is_date_text, "31-02-2025")
     assert not _one(spark, text.is_date_text, None)
-    assert _one(spark, text.is_datetime_text, "08-08-2024 20:00")
-    assert not _one(spark, text.is_datetime_text, "08-08-2024 20:00:00")
+    assert _one(spark, text.is_datetime_text, "14-03-2025 20:00")
+    assert not _one(spark, text.is_datetime_text, "14-03-2025 20:00:00")
 
 
 def test_whole_number(spark):
     cases = {"1234567.0": 1234567, "1234567": 1234567, "n/a": None, "": None,
-             "12.5": None, None: None, "1e6": 1000000,
+             "12.5": None, "1234567.00000000001": None, "1234567.": 1234567, "-5": -5, "99999999999999999999": None, None: None, "1e6": 1000000,
              "9007199254740993": 9007199254740993, "1234567d": None}
     for raw, want in cases.items():
         assert _one(spark, text.whole_number, raw) == want, raw
@@ -53,5 +53,5 @@ def test_calendar_dates(spark):
     assert _one(spark, dates.parse_day, "29-02-2025") is None
     assert _one(spark, dates.parse_day, "01-13-2025") is None
     assert _one(spark, dates.parse_day, "1-1-2025") is None
-    assert _one(spark, dates.parse_slot, "08-08-2024 24:00") is None
-    assert _one(spark, dates.parse_slot, "08-08-2024 23:59") is not None
+    assert _one(spark, dates.parse_slot, "14-03-2025 24:00") is None
+    assert _one(spark, dates.parse_slot, "14-03-2025 23:59") is not None

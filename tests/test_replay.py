@@ -1,81 +1,120 @@
-"""Booking-log replay: golden log, brute-force agreement, rounds, first-wins shortcuts."""
+"""Replaying a booking log: hand-worked cases, and agreement with serving requests one by one."""
+
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
 from chairside.operators import updates
-from chairside.operators.validate import validate_requests
+from chairside.operators.replay import replay
 from chairside.plans import booking, inputs
+from chairside.sources.slot_file import normalize_slots
 from tests.brute_force import replay_rows
-from tests.conftest import make_requests
-
-GOLDEN_LOG = [
-    (1, "book", "joren dahl", None, "08-08-2024 20:00", None, 2000182),
-    (2, "book", "joren dahl", None, "08-08-2024 20:00", None, 20464606),
-    (3, "cancel", "joren dahl", None, "08-08-2024 20:00", None, 20464606),
-    (4, "reschedule", "joren dahl", None, "08-08-2024 08:30", "08-08-2024 20:00", 2000197),
-    (5, "cancel", "joren dahl", None, "08-08-2024 20:00", None, 2000182),
-    (6, "reschedule", "joren dahl", None, "08-08-2024 08:30", "08-08-2024 20:00", 2000197),
-    (7, "reschedule", "kestrel amberly", None, "08-08-2024 09:00", "09-08-2024 14:00", 2000197),
-    (8, "reschedule", "kestrel amberly", None, "08-08-2024 09:00", "08-08-2024 09:00", 2000182),
-    (9, "book", "joren dahl", None, "08-08-2024 21:00", None, 2000182),
-    (10, "book", "joren dahl", None, "08-08-2024 08:00", None, 123),
-    (11, "book", "Joren Dahl", None, "08-08-2024 08:00", None, 2000182),
-]
-GOLDEN_STATUS = {1: "booked", 2: "already_booked", 3: "not_found", 4: "new_slot_unavailable",
-                 5: "cancelled", 6: "rescheduled", 7: "not_found", 8: "new_slot_unavailable",
-                 9: "no_slot", 10: "invalid_id", 11: "invalid_doctor"}
-
-
-def _state(df):
-    return {r.slot_seq: (r.is_available, r.patient_id) for r in df.collect()}
-
-
-@pytest.mark.parametrize("bound", [1_000_000, 2])
-def test_golden_log(spark, roster, specialties, golden_slots, bound):
-    v = validate_requests(make_requests(spark, GOLDEN_LOG), roster, specialties)
-    result = booking.run_log(golden_slots, v, max_group_requests=bound)
-    assert {r.seq: r.status for r in result.outcomes.collect()} == GOLDEN_STATUS
-    before, after = _state(golden_slots), _state(result.slots)
-    assert after[0] == (False, 2000197)
-    assert after[2] == (True, None)
-    assert {k: v for k, v in after.items() if k not in (0, 2)} == \
-        {k: v for k, v in before.items() if k not in (0, 2)}
-
-
-def _brute(slots, validated):
-    rows = [r.asDict() for r in slots.collect()]
-    reqs = [r.asDict() for r in validated.filter(
-        F.col("op").isin("book", "cancel", "reschedule")).collect()]
-    statuses, final = replay_rows(rows, [q for q in reqs if q["status"] == "valid"])
-    statuses.update({q["seq"]: q["status"] for q in reqs if q["status"] != "valid"})
-    return statuses, {r["slot_seq"]: (r["is_available"], r["patient_id"]) for r in final}
+from tests.conftest import make_requests, make_slots
+
+NINE, TEN, LATE = "14-03-2025 09:00", "14-03-2025 10:00", "14-03-2025 23:45"
+ANN, BEN = 3_000_001, 3_000_002
+
+
+def _state(slots):
+    return {r.slot_seq: (r.is_available, r.patient_id) for r in slots.collect()}
+
+
+def _run(spark, slots, requests):
+    """Statuses in order, and (is_available, patient_id) of each slot row."""
+    rows = [(i, op, "ada finch", None, slot, new, patient) for i, (op, patient, slot, new) in enumerate(requests)]
+    done = replay(normalize_slots(make_slots(spark, slots)), make_requests(spark, rows))
+    return [r.status for r in done.outcomes.sort("seq").collect()], [s for _, s in sorted(_state(done.slots).items())]
+
+
+def test_a_slot_changes_hands(spark):
+    statuses, rows = _run(spark, [("ada finch", NINE, True, None)], [
+        ("book", ANN, NINE, None), ("book", BEN, NINE, None), ("cancel", BEN, NINE, None),
+        ("cancel", ANN, NINE, None), ("cancel", ANN, NINE, None), ("book", BEN, NINE, None), ("book", BEN, LATE, None)])
+    assert statuses == ["booked", "already_booked", "not_found", "cancelled", "not_found", "booked", "no_slot"]
+    assert rows == [(False, BEN)]
+
+
+def test_moving_appointments(spark):
+    slots = [("ada finch", NINE, False, f"{ANN}.0"), ("ada finch", TEN, False, str(BEN)), ("ada finch", LATE, True, None)]
+    statuses, rows = _run(spark, slots, [
+        ("reschedule", ANN, NINE, TEN),    # taken
+        ("reschedule", BEN, NINE, LATE),   # not Ben's
+        ("reschedule", BEN, TEN, LATE),
+        ("reschedule", ANN, NINE, TEN),    # now free
+        ("reschedule", ANN, TEN, TEN),     # onto itself
+        ("reschedule", ANN, TEN, "15-03-2025 09:00")])
+    assert statuses == ["new_slot_unavailable", "not_found", "rescheduled", "rescheduled",
+                        "new_slot_unavailable", "new_slot_unavailable"]
+    assert rows == [(True, None), (False, ANN), (False, BEN)]
+
+
+def test_rows_that_share_a_key(spark):
+    # A cancellation asks only who holds a row; a booking takes every open row.
+    slots = [("ada finch", NINE, True, str(ANN)), ("ada finch", NINE, None, None), ("ada finch", NINE, True, None)]
+    statuses, rows = _run(spark, slots, [("cancel", ANN, NINE, None), ("reschedule", BEN, TEN, NINE),
+                                         ("book", BEN, NINE, None), ("book", ANN, NINE, None)])
+    assert statuses == ["cancelled", "not_found", "booked", "already_booked"]
+    assert rows == [(False, BEN), (None, None), (False, BEN)]
+
+
+def _one_by_one(slots, requests):
+    final = replay_rows([r.asDict() for r in slots.collect()], [r.asDict() for r in requests.collect()])
+    return final[0], {r["slot_seq"]: (r["is_available"], r["patient_id"]) for r in final[1]}
+
+
+@pytest.mark.parametrize("rows_at_once", [5, 100_000])
+def test_a_busy_doctor(spark, rows_at_once):
+    """Few slots, few patients and one doctor, so most requests depend on earlier ones."""
+    pick = random.Random(7)
+    times = [f"{d:02d}-03-2025 {h:02d}:00" for d in range(1, 11) for h in range(8, 18)]
+    slots = normalize_slots(make_slots(spark, [
+        ("ada finch", t, pick.choice([True, True, False, None]), pick.choice([None, "3000001", "3000002.0"]))
+        for t in times + times[:20]]))
+    def near(t):
+        return times[min(len(times) - 1, times.index(t) + pick.randrange(3))]
+    rows = []
+    for seq in range(3_000):
+        op, t = pick.choice(["book", "cancel", "reschedule"]), pick.choice(times)
+        rows.append((seq, op, "ada finch", None, t, near(t) if op == "reschedule" else None, 3_000_001 + pick.randrange(4)))
+    requests = make_requests(spark, rows)
+    done = replay(slots, requests, rows_at_once)
+    statuses, final = _one_by_one(slots, requests)
+    assert {r.seq: r.status for r in done.outcomes.collect()} == statuses
+    assert _state(done.slots) == final
+
+
+def test_a_busy_doctor_fills_many_groups(spark):
+    from chairside.operators.replay import _restless_keys
+
+    days = [f"{d:02d}-{m:02d}-2025" for m in range(1, 11) for d in range(1, 21)]
+    slots = normalize_slots(make_slots(spark, [("ada finch", f"{day} {h}:00", h == 11, None if h == 11 else str(ANN))
+                                               for day in days for h in (10, 11)]))
+    moves = make_requests(spark, [(i, "reschedule", "ada finch", None, f"{day} 10:00", f"{day} 11:00", ANN)
+                                  for i, day in enumerate(days)])
+    assert _restless_keys(slots, moves).select("root").distinct().count() == len(days)
+    assert {r.status for r in replay(slots, moves).outcomes.collect()} == {"rescheduled"}
 
 
 @pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
-def test_replay_matches_brute_force(spark, request, which):
+def test_whole_logs(spark, request, which):
     data_dir = request.getfixturevalue(which)
-    slots, v = inputs.slots(spark, data_dir), inputs.validated(spark, data_dir)
-    want_status, want_rows = _brute(slots, v)
-    busiest = (v.filter(F.col("status") == "valid").filter(F.col("op").isin(*booking.CHANGE_OPS))
-               .groupBy("doctor_name").count().agg(F.max("count")).first()[0])
-    # A bound below the busiest doctor's load forces several rounds.
-    for bound in (5_000_000, max(2, busiest // 3)):
-        result = booking.run_log(slots, v, max_group_requests=bound)
-        assert {r.seq: r.status for r in result.outcomes.collect()} == want_status
-        assert _state(result.slots) == want_rows
+    slots, checked = inputs.slots(spark, data_dir), inputs.validated(spark, data_dir)
+    changes = checked.filter(F.col("op").isin(*booking.CHANGE_OPS))
+    statuses, final = _one_by_one(slots, changes.filter("status = 'valid'"))
+    statuses |= {r.seq: r.status for r in changes.filter("status != 'valid'").collect()}
+    result = booking.run_log(slots, checked)
+    assert {r.seq: r.status for r in result.outcomes.collect()} == statuses
+    assert _state(result.slots) == final
 
 
 def test_first_wins_shortcuts_equal_replay(spark, odd_dir):
     slots, v = inputs.slots(spark, odd_dir), inputs.validated(spark, odd_dir)
     for op, shortcut in (("book", updates.book_first_wins), ("cancel", updates.cancel_first_wins)):
-        reqs = v.filter(F.col("op") == op)
-        valid = reqs.filter(F.col("status") == "valid").select(*booking.REQUEST_COLUMNS)
+        valid = v.filter((F.col("op") == op) & (F.col("status") == "valid")).select(*booking.REQUEST_COLUMNS)
         statuses, table = shortcut(slots, valid)
-        full = booking.run_log(slots, v, ops=[op])
-        want = {r.seq: r.status for r in
-                full.outcomes.filter(~F.col("status").startswith("invalid")).collect()}
-        assert {r.seq: r.status for r in statuses.collect()} == want
+        full = replay(slots, valid)
+        assert {r.seq: r.status for r in statuses.collect()} == {r.seq: r.status for r in full.outcomes.collect()}
         assert _state(table) == _state(full.slots)
 
 

@@ -11,7 +11,7 @@ def test_csv_round_trip_keeps_rows_and_order(spark):
     # Rows with commas, quotes, trailing spaces and nulls (made up for the test).
     rows = [(i, f"0{i % 9 + 1}-08-2024 {8 + i % 12:02d}:00" + (" " if i % 5 == 0 else ""),
              None if i % 7 == 0 else "general_dentist",
-             'doe, "jj" ' if i % 11 == 0 else "joren dahl",
+             'marsh, "cy" ' if i % 11 == 0 else "ada finch",
              None if i % 13 == 0 else bool(i % 2), None if i % 2 else f"{1000000 + i}.0")
             for i in range(400)]
     raw = spark.createDataFrame(rows, schemas.APPOINTMENT_SLOTS).repartition(7)

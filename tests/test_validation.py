@@ -1,34 +1,33 @@
-"""Request validation: first failing check in the booking functions' order."""
+"""Request validation: the first failing check decides."""
+
+import pytest
 
 from chairside.operators.validate import validate_requests
 from tests.conftest import make_requests
 
+DAY, SLOT, ADA = "14-03-2025", "14-03-2025 09:30", "ada finch"
+
+CASES = {
+    "valid": [("by_doctor", " Ada Finch\t", None, DAY, None, None),
+              ("by_specialization", None, "orthodontist", "31-02-2025", None, None),
+              ("book", ADA, None, SLOT, None, 1_000_000),
+              ("cancel", ADA, None, "99-99-2025 77:77", None, 99_999_999),
+              ("reschedule", ADA, None, SLOT, SLOT, 3_000_001)],
+    "invalid_op": [("Book", ADA, None, SLOT, None, 3_000_001), (None, ADA, None, SLOT, None, 3_000_001),
+                   (" cancel", ADA, None, SLOT, None, 3_000_001)],
+    "invalid_doctor": [("by_doctor", "who", None, "tomorrow", None, None), ("book", "Ada Finch", None, SLOT, None, 1),
+                       ("cancel", None, None, None, None, None)],
+    "invalid_specialization": [("by_specialization", None, "Orthodontist", "tomorrow", None, None),
+                               ("by_specialization", ADA, None, DAY, None, None)],
+    "invalid_date": [("by_doctor", ADA, None, SLOT, None, None), ("by_doctor", ADA, None, "4-3-2025", None, None),
+                     ("by_specialization", None, "oral_surgeon", DAY + "\n", None, None),
+                     ("book", ADA, None, DAY, None, 1), ("reschedule", ADA, None, SLOT, None, 3_000_001)],
+    "invalid_id": [("book", ADA, None, SLOT, None, 999_999), ("book", ADA, None, SLOT, None, 100_000_000),
+                   ("cancel", ADA, None, SLOT, None, None), ("reschedule", ADA, None, SLOT, SLOT, -3_000_001)],
+}
+
 
-def test_first_failure_wins(spark, roster, specialties):
-    rows = [
-        (1, "by_doctor", "nobody", None, "8-8-2024", None, None),
-        (2, "by_doctor", "joren dahl", None, "8-8-2024", None, None),
-        (3, "by_specialization", None, "podiatrist", "08-08-2024", None, None),
-        (4, "by_doctor", " Joren Dahl ", None, "08-08-2024", None, None),
-        (5, "book", "Joren Dahl", None, "08-08-2024 08:00", None, 2000182),
-        (6, "book", "joren dahl", None, "08-08-2024 08:00", None, 123),
-        (7, "reschedule", "joren dahl", None, "08-08-2024 08:00", "09-08-2024", 2000182),
-        (8, "Book", "joren dahl", None, "08-08-2024 08:00", None, 2000182),
-        (9, None, "joren dahl", None, "08-08-2024 08:00", None, 2000182),
-        (10, "cancel", "joren dahl", None, "31-02-2024 08:00", None, 99999999),
-        (11, "book", "joren dahl", None, "08-08-2024 08:00", None, 100000000),
-        (12, "by_specialization", None, "orthodontist", "08-08-2024\n", None, None),
-        (13, "cancel", None, None, "08-08-2024 08:00", None, 1000000),
-        (14, "book", "joren dahl", None, "08-08-2024 08:00", None, 999999),
-        (15, "book", "joren dahl", None, "08-08-2024 08:00", None, 1000000),
-        (16, "book", "joren dahl", None, "08-08-2024 08:00", None, 99999999),
-        (17, "cancel", "joren dahl", None, "08-08-2024 08:00", None, None),
-        (18, "by_doctor", "\u00a0janika sorrel\t", None, "08-08-2024", None, None),
-    ]
-    got = {r.seq: r.status for r in
-           validate_requests(make_requests(spark, rows), roster, specialties).collect()}
-    assert got == {1: "invalid_doctor", 2: "invalid_date", 3: "invalid_specialization",
-                   4: "valid", 5: "invalid_doctor", 6: "invalid_id", 7: "invalid_date",
-                   8: "invalid_op", 9: "invalid_op", 10: "valid", 11: "invalid_id",
-                   12: "invalid_date", 13: "invalid_doctor", 14: "invalid_id", 15: "valid",
-                   16: "valid", 17: "invalid_id", 18: "valid"}
+@pytest.mark.parametrize("status", CASES)
+def test_first_failing_check(spark, roster, specialties, status):
+    requests = make_requests(spark, [(i, *case) for i, case in enumerate(CASES[status])])
+    assert {r.status for r in validate_requests(requests, roster, specialties).collect()} == {status}
