@@ -1,8 +1,9 @@
 """Token ids of whole texts, encoding each distinct word only once per worker.
 
 For tokenizers that split at white space before merging, the ids of a text are
-the ids of its words in order. Most words of a corpus repeat, so a task looks
-them up and sends only unseen words to the tokenizers library.
+the ids of its words in order. Most words of a corpus repeat. Arrow therefore
+reduces many texts to their distinct words, a task looks each of those up once and
+sends only unseen ones to the tokenizers library, and numpy puts the ids in place.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Distinct words that a worker process keeps (roughly 200 bytes each). Half of
 # them are dropped at a time, those not met lately; they are then encoded anew.
 MAX_WORDS = 500_000
 
 # Texts are encoded in groups of about so many characters.
-GROUP_CHARS = 1_000_000
+GROUP_CHARS = 4_000_000
 
 # Words sent to the merge model in one call.
 CALL_WORDS = 2_000
@@ -74,10 +77,14 @@ class WordEncoder:
     def _encode_group(self, texts: list[str]) -> list[bytes]:
         if len(self._known) > self._max_words // 2:
             self._forget()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
+        split = pc.split_pattern(pc.replace_substring(pa.array(texts, pa.large_string()), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         known, older = self._known, self._older
         new = []
-        for word in set().union(*split).difference(known):
+        for word in distinct:
+            if word in known:
+                continue
             if word in older:
                 known[word] = older[word]
             else:
@@ -89,7 +96,8 @@ class WordEncoder:
         for word in lettered:
             ids = known[word.rstrip(",.").lower()]
             known[word] = ids + known[word[-1]] if word[-1] in ",." else ids
-        return [b"".join(map(known.__getitem__, words)) for words in split]
+        return _in_place([known[word] for word in distinct], words.indices.to_numpy(),
+                         pc.list_value_length(split).to_numpy())
 
     def _encode_mixed(self, words: list[str]) -> None:
         encodings = self._whole.encode_batch_fast(words, add_special_tokens=False)
@@ -108,6 +116,18 @@ class WordEncoder:
                 start = end
 
 
+def _in_place(ids: list[bytes], words: np.ndarray, words_per_text: np.ndarray) -> list[bytes]:
+    """The ids of each text, from those of the distinct words and the texts' words."""
+    sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    flat, starts = np.frombuffer(b"".join(ids), np.uint32), np.cumsum(sizes) - sizes
+    sizes, starts = sizes[words], starts[words]
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    whole = flat[np.repeat(starts - (ends - sizes), sizes) + np.arange(total)].tobytes()
+    stops = 4 * np.append(0, ends)[np.cumsum(np.append(0, words_per_text))]
+    return [whole[a:b] for a, b in zip(stops.tolist(), stops[1:].tolist())]
+
+
 @functools.lru_cache(maxsize=2)
 def word_encoder(tokenizer_file: str) -> WordEncoder:
     """The worker process's encoder for this file, kept between tasks."""
