@@ -8,12 +8,14 @@ features, so the model's size does not depend on the corpus.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,30 +56,44 @@ def features(text: str | None) -> np.ndarray:
     return np.flatnonzero(present).astype(np.int32)
 
 
+def _features_of(texts: list[str | None]) -> list[np.ndarray]:
+    """The features of many texts, held in one block of memory that is given back when unused."""
+    block, ends = array("i"), [0]
+    for text in texts:
+        block.frombytes(features(text).tobytes())
+        ends.append(len(block))
+    whole = np.array([], np.int32) if not block else np.frombuffer(block, np.int32)
+    return [whole[a:b] for a, b in zip(ends, ends[1:])]
+
+
 def _log_ratios(good: list[np.ndarray], bad: list[np.ndarray]) -> np.ndarray:
     """Log ratio of each feature's share in good and bad texts, smoothed by one."""
-    counts = [1.0 + np.bincount(np.concatenate(texts), minlength=_FEATURES)
-              for texts in (good, bad)]
+    counts = np.ones((2, _FEATURES))
+    for count, texts in zip(counts, (good, bad)):
+        for text in texts:
+            count[text] += 1
     return np.log(counts[0] / counts[0].sum()) - np.log(counts[1] / counts[1].sum())
 
 
 def _fit_hinge(texts: list[np.ndarray], ratios: np.ndarray, signs: np.ndarray,
                cost: float, passes: int) -> np.ndarray:
-    """Weights (last one the bias) that minimise the hinge loss, by dual coordinate descent."""
+    """Weights (last one the bias) that minimise the hinge loss, by dual coordinate descent.
+
+    A text's values are looked up each time, so its features are held only once.
+    """
     rng = np.random.default_rng(0)
     weights, dual = np.zeros(len(ratios) + 1), np.zeros(len(texts))
-    rows = []
-    for text in texts:
-        values = ratios[text]
-        rows.append((np.append(text, np.int32(len(ratios))),
-                     np.append(values / max(np.linalg.norm(values), 1e-9), 1.0).astype(np.float32)))
+    lengths = [max(np.linalg.norm(ratios[text]), 1e-9) for text in texts]
     for _ in range(passes):
-        for i in rng.permutation(len(rows)):
-            at, values = rows[i]
-            slope = signs[i] * (weights[at] @ values) - 1
+        for i in rng.permutation(len(texts)):
+            text = texts[i]
+            values = ratios[text] / lengths[i]
+            slope = signs[i] * (weights[text] @ values + weights[-1]) - 1
             new = min(max(dual[i] - slope / 2.0, 0.0), cost)  # each row's squared length is 2
             if new != dual[i]:
-                weights[at] += (new - dual[i]) * signs[i] * values
+                step = (new - dual[i]) * signs[i]
+                weights[text] += step * values
+                weights[-1] += step
                 dual[i] = new
     return weights
 
@@ -121,7 +137,7 @@ def fit(good: list[str | None], bad: list[str | None], good_share: float,
         share = min(max(good_share, 1e-6), 1 - 1e-6)
         return QualityModel(np.zeros(_FEATURES), np.zeros(_FEATURES + 1), 1.0,
                             float(np.log(share / (1 - share))))
-    sets = [[features(t) for t in texts] for texts in (good, bad)]
+    sets = [_features_of(texts) for texts in (good, bad)]
     fitted, aside = [x[len(x) // 3:] for x in sets], [x[:len(x) // 3] for x in sets]
     ratios = _log_ratios(*fitted)
     signs = np.repeat([1.0, -1.0], [len(x) for x in fitted])
@@ -149,8 +165,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame,
         limit = limit.when(F.col("quality") == quality, int((1 << 30) * min(1, max_per_class / count)))
     # The hash bounds the sample near the maximum; the limit makes it a bound.
     chosen = marked.filter(F.col("place") < limit).select("doc_id", "quality").limit(3 * max_per_class)
-    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").sort("doc_id").collect()
-    good, bad = ([r["text"] for r in rows if r["quality"] == q] for q in (1, 0))
+    rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").sort("doc_id").toArrow()
+    good, bad = (rows.filter(pc.field("quality") == q)["text"].to_pylist() for q in (1, 0))
+    del rows
     return fit(good, bad, counts.get(1, 0) / sum(counts.values()) if counts else 0.5)
 
 

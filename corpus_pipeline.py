@@ -26,7 +26,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     send_few_texts(spark)
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     score = quality_scorer(fit_quality(docs, labels))
-    return docs.withColumn("_score", score("text")).filter("_score >= 0.5").drop("_score")
+    return docs.filter(score("text") >= 0.5)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
