@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +125,17 @@ def test_learned_spans_find_numbers(spark):
         assert redact(text, SpanModel().spans(text)) == left
 
 
+def test_a_long_text_of_addresses_takes_seconds():
+    # Made-up addresses and identifiers, as in a log file.
+    pick = random.Random(6)
+    lines = [f"10.{i % 256}.0.{i % 199} {''.join(pick.choices('0123456789abcdef', k=32))} 555 010 {i:06d}" for i in range(60_000)]
+    model = SpanModel([(1.0, 1.0)], {"secret": 0.5, "number": 0.5})
+    start = time.process_time()
+    spans = model.spans("\n".join(lines))
+    assert time.process_time() - start < 30
+    assert sum(kind == "ip" for kind, _, _ in spans) == 60_000 < len(spans)
+
+
 def test_candidates_are_sampled_from_the_whole_corpus(spark):
     # Made-up secrets behind a document full of ordinary long words.
     pick = random.Random(5)
@@ -152,12 +164,11 @@ def test_pipeline_stages_keep_columns_and_take_effect(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, _score int")
     spark.createDataFrame([(r[0], int(r[0] < 100), 0) for r in rows[:100]], "doc_id bigint, quality int, toxic int") \
         .write.parquet(str(tmp_path / "labels.parquet"))
-    docs = docs.drop("_score")
     for name, apply in corpus_pipeline.STAGES[:-1]:
         path = str(tmp_path / name)
         apply(spark, docs, str(tmp_path)).write.parquet(path)
         docs = spark.read.parquet(path)
-        assert docs.columns == ["doc_id", "text", "lang"]
+        assert docs.columns == ["doc_id", "text", "lang", "_score"]
     kept = {r.doc_id: r.text for r in docs.collect()}
     assert set(range(60)) - kept.keys() == {1} and not set(range(100, 140)) & kept.keys()
     assert "[EMAIL]" in (kept[201] or "[EMAIL]")
