@@ -8,7 +8,7 @@ import pytest
 from chairside import schemas
 from chairside.operators.transcripts import append_replies
 from chairside.plans.chat import audit_booking_confirmations
-from chairside.plans.service import chat_request_service
+from chairside.plans.service import chat_request_service, resume_conversations
 from tests.conftest import make_slots, write_tables
 
 DAY = "14-03-2025"
@@ -51,6 +51,42 @@ def test_each_request_takes_what_earlier_ones_left(spark, roster, specialties, t
     assert "no open appointment at 16:00" in said[3][-1][1] and "successfully cancelled" in said[4][-1][1]
 
 
+def test_answers_tell_what_earlier_bookings_left(spark, roster, specialties, tmp_path):
+    question = f"Is Dr. Ada Finch available on {DAY}?"
+    said = _serve(spark, roster, specialties, tmp_path, (3_000_001, question),
+                  (3_000_002, f"Book an appointment with Dr. Ada Finch on {DAY} 09:00"), (3_000_003, question),
+                  (3_000_004, f"Check and book an orthodontist on {DAY}"),
+                  (3_000_002, f"Cancel Dr. Ada Finch on {DAY} 09:00"), (3_000_005, f"Check and book an orthodontist on {DAY}"))
+    assert "09:00" in said[0][0][1] and "no available slots" in said[2][0][1]
+    assert len(said[3]) == 1 and "No available slots" in said[3][0][1]
+    assert "successfully cancelled" in said[4][0][1]
+    assert "successfully booked" in said[5][1][1] and "3000005" in said[5][1][1]
+
+
+def test_conversations_go_on_where_they_stopped(spark, roster, specialties, tmp_path):
+    offer = (f"Dr. Ada Finch is available on {DAY} at 9:00 AM.", "information_node")
+    wish = (f"Check and book an orthodontist on {DAY}", None)
+    talks = {  # by conversation, in the order in which they stopped
+        1: [(f"Is Dr. Ada Finch available on {DAY}?", None)],   # no reply yet
+        2: [wish, offer],                                       # answered, but not booked
+        3: [wish, offer],                                       # the same, too late
+        4: [(f"Is Dr. Ada Finch available on {DAY}?", None), offer],            # asked no more
+        5: [wish, offer, ("booked!", "booking_node")],          # served
+        6: [("Hello!", None)], 7: [(None, None)],               # reach no tool
+        8: [("Hello!", None), ("Which day?", "information_node"), (f"Check and book an oral surgeon on {DAY} at 18:30", None)]}
+    rows = [(conv, 2 * turn, 3_000_000 + conv, name, text, AT + datetime.timedelta(minutes=conv))
+            for conv, said in talks.items() for turn, (text, name) in enumerate(said)]
+    data_dir = write_tables(tmp_path, appointment_slots=make_slots(spark, SLOTS), doctor_roster=roster,
+                            specialties=specialties, chat_messages=spark.createDataFrame(rows + rows[:3], schemas.CHAT_MESSAGES))
+    got = {(r.conv_id, r.turn): (r.id_number, r.name, r.op, r.status) for r in resume_conversations(spark, data_dir).collect()}
+    assert got == {
+        (1, 1): (3_000_001, "information_node", "by_doctor", "available"),
+        (2, 3): (3_000_002, "booking_node", "check_and_book", "booked"),
+        (3, 3): (3_000_003, "information_node", "by_specialization", "fully_booked"),
+        (8, 5): (3_000_008, "information_node", "by_specialization", "available"),
+        (8, 6): (3_000_008, "booking_node", "check_and_book", "booked")}
+
+
 def test_replies_follow_the_last_turn(spark):
     stored = spark.createDataFrame([(7, 0, None, "hello"), (7, 4, "information_node", "which day?")],
                                    "conv_id bigint, turn bigint, name string, content string")
