@@ -274,3 +274,19 @@ def audit_booking_confirmations(spark: SparkSession, data_dir: str) -> DataFrame
               .when(F.col("_open"), "still_open").when(F.col("_open").isNotNull(), "not_theirs").otherwise("no_slot"))
     return said.join(table, ["doctor_name", "slot"], "left").select(
         "conv_id", "turn", "id_number", "doctor_name", "slot", status.alias("status"))
+
+
+def audit_offered_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every appointment time that an information reply offered, compared with the slot table.
+
+    'open' means that the slot was open, 'taken' that it exists but was not, and
+    'no_slot' that there is none. Replies that say nothing is available offer nothing.
+    """
+    said = F.lower("content")
+    given = _messages(spark, data_dir).filter(
+        (F.col("name") == transcripts.INFO) & ~said.contains("no available") & ~said.contains("not available"))
+    table = inputs.slots(spark, data_dir).groupBy("doctor_name", "date_slot").agg(
+        F.coalesce(F.bool_or("is_available"), F.lit(False)).alias("_open"))
+    status = F.when(F.col("_open"), "open").when(F.col("_open").isNotNull(), "taken").otherwise("no_slot")
+    return request_text.offers(given).join(table, ["doctor_name", "date_slot"], "left").select(
+        "conv_id", "turn", "doctor_name", "date_slot", status.alias("status"))
