@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chairside.llm.batches import slices
+from chairside.llm.batches import map_frames, slices
 from chairside.llm.ranks import number_within
 from chairside.llm.word_encoder import word_encoder
 from chairside.session import stage
@@ -75,7 +75,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
 
     schema = PIECES + (", ids binary" if keep_ids else "")
     names = [c.split()[0] for c in schema.split(", ")]
-    return docs.select("doc_id", "text").mapInPandas(cut, schema)
+    return map_frames(docs.select("doc_id", "text"), cut, schema)
 
 
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
@@ -100,7 +100,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     ranked = number_within(pieces, "length", ["doc_id", "start"], "_rank")
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return ranked.mapInPandas(place, schema + ", sequence_id bigint, offset bigint")
+    return map_frames(ranked, place, schema + ", sequence_id bigint, offset bigint")
 
 
 def padding_share(packed: DataFrame, capacity: int) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.llm import shingle_forest
-from chairside.llm.batches import send_few_texts, slices
+from chairside.llm.batches import map_frames, send_few_texts, slices
 from chairside.llm.chunk_dedup import find_copies
 from chairside.llm.packing import cut_documents, pack
 from chairside.llm.personal_data import RULES, fit_span_model
@@ -77,7 +77,7 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{kind}" for kind in RULES),
                                               "base_sha256", "spans"])
 
-    return docs.mapInPandas(find, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
+    return map_frames(docs, find, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, "
                                   "n_phone bigint, base_sha256 string, spans string")
 
 
@@ -107,8 +107,7 @@ def count_unigram_tokens(spark: SparkSession, data_dir: str, model: str | None =
             yield pd.DataFrame({"doc_id": batch["doc_id"],
                                 "n_tokens": unigram_counter(path).count(batch["text"])})
 
-    return documents(spark, data_dir).select("doc_id", "text").mapInPandas(
-        count, "doc_id bigint, n_tokens bigint")
+    return map_frames(documents(spark, data_dir).select("doc_id", "text"), count, "doc_id bigint, n_tokens bigint")
 
 
 def find_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,8 +153,9 @@ def encode_pieces(spark: SparkSession, data_dir: str, model: str | None = None)
                 "agrees": [tokenizer.agrees(t) for t in texts],
                 "restored": [tokenizer.decode(x) == t for x, t in zip(ids, texts)]})
 
-    return documents(spark, data_dir).select("doc_id", "text").mapInPandas(
-        encode, "doc_id bigint, n_tokens bigint, ids_crc32 bigint, agrees boolean, restored boolean")
+    return map_frames(
+        documents(spark, data_dir).select("doc_id", "text"), encode,
+        "doc_id bigint, n_tokens bigint, ids_crc32 bigint, agrees boolean, restored boolean")
 
 
 def shingle_copies(spark: SparkSession, data_dir: str) -> DataFrame:

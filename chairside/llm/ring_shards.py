@@ -71,15 +71,18 @@ def assign_shards(df: DataFrame, key: str, shards: int, slack: float = 0.0) -> D
 
     ``df`` is read twice, so pass a stored table. Null keys share one place on
     the ring and overflow from there; repeated rows are placed one by one.
+    Columns of ``df`` named ``shard`` or ``slot`` are replaced.
     """
-    others = [c for c in df.columns if c != key]
-    on_ring = df.withColumn("_cell", F.pmod(F.xxhash64(key), F.lit(CELLS)).cast("int"))
+    # In a field of their own, the input's columns clash with none of those below.
+    on_ring = df.select(F.pmod(F.xxhash64(key), F.lit(CELLS)).cast("int").alias("_cell"),
+                        F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("_row"))
     counts = {r["_cell"]: r["count"] for r in on_ring.groupBy("_cell").count().collect()}
     plan = df.sparkSession.createDataFrame(
         plan_ring(counts, shards, slack),
         "_cell int, _first bigint, _end bigint, shard int, _slot bigint")
-    numbered = number_within(on_ring, "_cell", [key, *others], "_number")
+    numbered = number_within(on_ring, "_cell", ["_row"], "_number")
     # The plan has a row per cell and a few more where a shard became full.
     here = (F.col("_number") >= F.col("_first")) & (F.col("_number") < F.col("_end"))
+    kept = [F.col(f"_row.`{c}`").alias(c) for c in df.columns if c not in ("shard", "slot")]
     return numbered.join(F.broadcast(plan), "_cell").filter(here).select(
-        *df.columns, "shard", (F.col("_slot") + F.col("_number") - F.col("_first")).alias("slot"))
+        *kept, "shard", (F.col("_slot") + F.col("_number") - F.col("_first")).alias("slot"))

@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chairside.llm.batches import slices
+from chairside.llm.batches import map_frames, slices
 from chairside.llm.components import components
 from chairside.session import stage
 
@@ -163,8 +163,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int, max_bits: int) -> DataF
             values = np.array([fingerprint(t, shingle_words) for t in batch["text"]], np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "fingerprint": values.astype(np.int64)})
 
-    hashes = stage(docs.select("doc_id", "text").mapInPandas(
-        hashed, "doc_id bigint, fingerprint bigint"), "fingerprints")
+    hashes = stage(map_frames(
+        docs.select("doc_id", "text"), hashed, "doc_id bigint, fingerprint bigint"), "fingerprints")
     # Copies meet here, so the rest works on distinct fingerprints.
     distinct = stage(hashes.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), "distinct")
     linked = components(near_links(distinct, max_bits)).select(F.col("a").alias("fingerprint"), "b")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chairside.llm import simple8b
-from chairside.llm.batches import slices
+from chairside.llm.batches import map_frames, slices
 from chairside.llm.word_encoder import word_encoder
 
 # Ids per independently decodable block of a document.
@@ -64,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id") \
         .sortWithinPartitions("doc_id", "text")
-    ordered.mapInPandas(encode, SCHEMA).write.option("compression", "zstd").parquet(path)
+    map_frames(ordered, encode, SCHEMA).write.option("compression", "zstd").parquet(path)
 
 
 def map_documents(files: DataFrame, fn: Callable[[bytes], dict], schema: str) -> DataFrame:
@@ -84,8 +84,8 @@ def map_documents(files: DataFrame, fn: Callable[[bytes], dict], schema: str) ->
             made = pd.DataFrame([fn(ids[a:b]) for a, b in zip(to, to[1:])], index=batch.index)
             yield pd.concat([batch[keep], made], axis=1)
 
-    return files.mapInPandas(
-        decode, f"part int, doc_id bigint, start_in_part bigint, n_tokens bigint, {schema}")
+    return map_frames(
+        files, decode, f"part int, doc_id bigint, start_in_part bigint, n_tokens bigint, {schema}")
 
 
 def part_starts(spark: SparkSession, files: DataFrame) -> DataFrame:

@@ -31,6 +31,14 @@ def test_shards_hold_every_row_once(spark):
     assert assign_shards(df.limit(0), "id", 8).count() == 0
 
 
+def test_shards_keep_columns_with_any_name(spark):
+    df = spark.createDataFrame([(i, "kept", i, i, 1.5) for i in range(40)], "id bigint, _cell string, shard int, slot int, `a.b` double")
+    out = assign_shards(df, "id", 4)
+    assert out.columns == ["id", "_cell", "a.b", "shard", "slot"]
+    assert {(r.id, r._cell, r["a.b"]) for r in out.collect()} == {(i, "kept", 1.5) for i in range(40)}
+    assert {(r.shard, r.slot) for r in out.collect()} == {(s, i) for s in range(4) for i in range(10)}
+
+
 @pytest.mark.parametrize("lengths", [[], [10] * 7, list(range(1, 11)) * 9, [1] * 95 + [6] * 20])
 def test_packs_hold_every_piece_once(spark, lengths):
     rows = [(i, 0, n, 0, n) for i, n in enumerate(lengths)]
