@@ -101,6 +101,14 @@ def _variants(fingerprint_: Column, cut: list[list[int]]) -> Column:
     return F.array(*keys)
 
 
+def variant_index(fingerprints: DataFrame, cut: list[list[int]]) -> DataFrame:
+    """(fingerprint, key): every fingerprint under each of its variants.
+
+    Spark estimates one row per fingerprint and not per variant, so joins are told not to broadcast it.
+    """
+    return fingerprints.select("fingerprint", F.explode(_variants(F.col("fingerprint"), cut)).alias("key")).hint("merge")
+
+
 def _near(a: str, b: str, max_bits: int) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= max_bits
 
@@ -112,7 +120,7 @@ def near_links(fingerprints: DataFrame, max_bits: int,
     Following the links reaches exactly what following every close pair would.
     """
     cut = cut or segments_for(max_bits, fingerprints.count())
-    index = fingerprints.select("fingerprint", F.explode(_variants(F.col("fingerprint"), cut)).alias("key"))
+    index = variant_index(fingerprints, cut)
     pivots = stage(index.groupBy("key").agg(F.min("fingerprint").alias("pivot"), F.count("*").alias("n"))
                    .filter("n > 1"), "pivots")
     # Two fingerprints that share a variant are settled here; only where more

@@ -12,7 +12,7 @@ from chairside.llm import merkle
 from chairside.llm.chunk_dedup import find_copies, hash_pair
 from chairside.llm.personal_data import SpanModel, describe, fit_span_model, redact, rule_spans
 from chairside.llm.quality_model import fit, fit_quality
-from chairside.llm.simhash import fingerprint, near_duplicates, near_links, segments
+from chairside.llm.simhash import fingerprint, near_duplicates, near_links, segments, variant_index
 
 DOCS = "doc_id bigint, text string"
 
@@ -68,6 +68,15 @@ def test_near_links_reach_what_all_pairs_reach(spark, pieces):
     assert {v: found.get(v, v) for v in values} == _groups(values, 4)
 
 
+def test_variants_are_never_broadcast(spark):
+    from chairside.session import stage
+
+    fingerprints = stage(spark.range(1_000).withColumnRenamed("id", "fingerprint"), "fingerprints")
+    index = variant_index(fingerprints, segments(4, 5))
+    plan = index.alias("a").join(index.alias("b"), "key")._jdf.queryExecution().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+
+
 def test_near_copies_of_documents(spark):
     text = _prose(1, 900)
     rows = [(5, text), (3, text + " end"), (9, _prose(2)), (1, None), (2, ""), (2, ""), (7, "two words")]
