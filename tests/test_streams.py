@@ -2,9 +2,10 @@
 
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
-from chairside.plans import booking, inputs, lookups
+from chairside.plans import booking, inputs, lookups, streams
 from chairside.session import checkpoint_root
 from chairside.sources.tables import read_table
 from chairside.streaming.booking import apply_booking_stream, current_slots
@@ -121,3 +122,24 @@ def test_request_count_stream_updates_late_windows(spark, sf_small):
     want = request_reports.hourly_request_volume(spark, sf_small)
     assert got.count() == want.count()
     assert got.select(*want.columns).exceptAll(want).count() == 0
+
+
+@pytest.fixture(scope="module")
+def many_files(spark, sf_small, tmp_path_factory):
+    """The tables as folders of several files each."""
+    root = tmp_path_factory.mktemp("many-files")
+    for name in ("booking_requests", "chat_envelopes", "chat_messages", "appointment_slots", "doctor_roster",
+                 "specialties"):
+        read_table(spark, sf_small, name).repartition(3).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def _same_rows(got, want):
+    assert got.count() == want.count() > 0
+    assert got.select(want.columns).exceptAll(want).isEmpty()
+
+
+def test_lookup_and_booking_streams_read_many_files(spark, sf_small, many_files):
+    answers = streams.stream_availability_answers(spark, many_files)
+    _same_rows(answers, streams.stream_availability_answers(spark, sf_small))
+    _same_rows(streams.stream_booking_requests(spark, many_files), booking.apply_booking_log(spark, sf_small))
