@@ -5,7 +5,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from chairside.plans import booking, inputs, lookups, streams
+from chairside.plans import booking, chat, inputs, lookups, streams
 from chairside.session import checkpoint_root
 from chairside.sources.tables import read_table
 from chairside.streaming.booking import apply_booking_stream, current_slots
@@ -143,3 +143,7 @@ def test_lookup_and_booking_streams_read_many_files(spark, sf_small, many_files)
     answers = streams.stream_availability_answers(spark, many_files)
     _same_rows(answers, streams.stream_availability_answers(spark, sf_small))
     _same_rows(streams.stream_booking_requests(spark, many_files), booking.apply_booking_log(spark, sf_small))
+
+
+def test_envelope_stream_reads_many_files(spark, sf_small, many_files):
+    _same_rows(streams.stream_envelope_ingest(spark, many_files), chat.ingest_chat_envelopes(spark, sf_small))
