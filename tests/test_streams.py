@@ -151,3 +151,7 @@ def test_envelope_stream_reads_many_files(spark, sf_small, many_files):
 
 def test_request_count_stream_reads_many_files(spark, sf_small, many_files):
     _same_rows(streams.stream_request_counts_by_window(spark, many_files), request_reports.hourly_request_volume(spark, sf_small))
+
+
+def test_route_label_stream_reads_many_files(spark, sf_small, many_files):
+    _same_rows(streams.stream_transcript_route_labels(spark, many_files), chat.label_conversation_routes(spark, sf_small))
