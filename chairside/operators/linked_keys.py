@@ -7,43 +7,58 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+# Keys that a task groups before it passes them on, which bounds its memory.
+KEYS_AT_ONCE = 100_000
+
 _SCHEMA = "doctor_name string, key string, root string"
 
 
-def _roots(links: Iterable[tuple]) -> dict:
-    """The smallest member of each member's group, from (a, b) links."""
-    root: dict = {}
+def _find(root: dict, a):
+    """The smallest member of ``a``'s group; ``root`` leads every member there."""
+    while root.setdefault(a, a) != a:
+        root[a] = a = root[root[a]]
+    return a
 
-    def find(a):
-        while root.setdefault(a, a) != a:
-            root[a] = a = root[root[a]]
-        return a
 
+def _link(root: dict, links: Iterable[tuple]) -> None:
     for a, b in links:
-        a, b = find(a), find(b)
+        a, b = _find(root, a), _find(root, b)
         root[max(a, b)] = min(a, b)
-    return {a: find(a) for a in root}
+
+
+def _groups(root: dict) -> pa.RecordBatch:
+    found = [(*key, _find(root, key)[1]) for key in list(root)]
+    doctors, keys, roots = zip(*found) if found else ((), (), ())
+    return pa.RecordBatch.from_pydict({"doctor_name": pa.array(doctors, pa.string()), "key": pa.array(keys, pa.string()),
+                                       "root": pa.array(roots, pa.string())})
+
+
+def reduce_links(batches: Iterable[pa.RecordBatch], keys_at_once: int = KEYS_AT_ONCE) -> Iterator[pa.RecordBatch]:
+    """One link per key for every stretch of ``batches`` with about so many keys.
+
+    Links of different stretches still have to be joined.
+    """
+    root: dict = {}
+    for batch in batches:
+        _link(root, (((d, a), (d, b)) for d, a, b in zip(*batch.to_pydict().values())))
+        if len(root) >= keys_at_once:
+            yield _groups(root)
+            root = {}
+    yield _groups(root)
 
 
 def key_groups(links: DataFrame) -> DataFrame:
     """Per key named in ``links`` (doctor_name, key, root): the smallest key of its group.
 
     A link joins ``key`` and ``root``, which may be equal. Every task first reduces its
-    own links to one per key, so what meets in a doctor's group is bounded by the
-    doctor's slots, not by the number of requests.
+    own links, so that few of a doctor's many requests for the same slots meet in the
+    doctor's group.
     """
-    def local(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        links = (((d, a), (d, b)) for batch in batches for d, a, b in zip(*batch.to_pydict().values()))
-        found = _roots(links)
-        yield pa.RecordBatch.from_pydict({
-            "doctor_name": pa.array([d for d, _ in found], pa.string()),
-            "key": pa.array([a for _, a in found], pa.string()),
-            "root": pa.array([b for _, b in found.values()], pa.string())})
-
     def whole(table: pa.Table) -> pa.Table:
-        found = _roots(zip(table["key"].to_pylist(), table["root"].to_pylist()))
-        return pa.table({"doctor_name": pa.array([table["doctor_name"][0].as_py()] * len(found), pa.string()),
-                         "key": pa.array(found, pa.string()), "root": pa.array(found.values(), pa.string())})
+        root: dict = {}
+        for batch in table.to_batches(max_chunksize=10_000):
+            _link(root, (((d, a), (d, b)) for d, a, b in zip(*batch.to_pydict().values())))
+        return pa.Table.from_batches([_groups(root)])
 
-    reduced = links.select("doctor_name", "key", "root").mapInArrow(local, _SCHEMA)
+    reduced = links.select("doctor_name", "key", "root").mapInArrow(lambda batches: reduce_links(batches), _SCHEMA)
     return reduced.groupBy("doctor_name").applyInArrow(whole, _SCHEMA)
