@@ -35,7 +35,7 @@ CLASS_KEY = ["doctor_name", "date_slot", "init_avail", "init_holder"]
 REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot", "id_number"]
 
 # Requests and slot classes that are served together in one call, about.
-ROWS_AT_ONCE = 100_000
+ROWS_AT_ONCE = 20_000
 
 _SERVED = ("seq bigint, status string, op string, doctor_name string, date_slot string, init_avail boolean, "
            "init_holder bigint, cur_avail boolean, cur_holder bigint")
