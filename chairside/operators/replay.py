@@ -19,8 +19,8 @@ is_available, patient_id) always change together, so one *class* stands for them
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -34,7 +34,7 @@ CLASS_KEY = ["doctor_name", "date_slot", "init_avail", "init_holder"]
 
 REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot", "id_number"]
 
-# Requests and slot classes that are served together in one call, about.
+# Requests and slot classes whose outcomes are passed on together, at most.
 ROWS_AT_ONCE = 20_000
 
 _SERVED = ("seq bigint, status string, op string, doctor_name string, date_slot string, init_avail boolean, "
@@ -76,26 +76,33 @@ def _restless_keys(slots: DataFrame, changes: DataFrame) -> DataFrame:
     return stage(key_groups(able.select("doctor_name", F.col("slot").alias("key"), _target().alias("root"))), "key-groups")
 
 
-def _serve(key, requests: pa.Table, classes: pa.Table) -> pa.Table:
-    """Serve the requests of some groups in seq order: outcomes, and classes as they changed."""
-    states = SlotStates()
-    cls = classes.select(CLASS_KEY).to_pylist()
-    for c in cls:
-        states.add((c["doctor_name"], c["date_slot"]), c["init_avail"], c["init_holder"])
-    rows = []
-    asked = requests.select(["seq", "op", "doctor_name", "slot", "new_slot", "id_number"]).sort_by("seq").to_pydict()
-    for seq, op, doctor, slot, new_slot, patient in zip(*asked.values()):
-        before = None
-        if op == "reschedule" and slot == new_slot:
-            before = list(zip(states.available, states.holder))
-        status, written = states.apply(op, (doctor, slot), (doctor, new_slot), patient)
-        rows.append((seq, status) + (None,) * 7)
-        for c in dict.fromkeys(written):
-            now = states.available[c], states.holder[c]
-            if before is None or before[c] != now:
-                rows.append((seq, None, op, *cls[c].values(), *now))
-    columns = zip(*rows) if rows else [()] * 9
-    return pa.table([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
+def _serve(batches: Iterable[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.RecordBatch]:
+    """Serve groups one after the other: outcomes, and classes as they changed.
+
+    A group's classes come first, then its requests in seq order. Only the classes
+    are held, so a group may have any number of requests.
+    """
+    group, states, classes = None, SlotStates(), []
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows_at_once):
+            rows = []
+            for doctor, root, seq, op, slot, new_slot, patient, available, holder in zip(
+                    *batch.slice(start, rows_at_once).to_pydict().values()):
+                if group != (doctor, root):
+                    group, states, classes = (doctor, root), SlotStates(), []
+                if op is None:
+                    states.add(slot, available, holder)
+                    classes.append((doctor, slot, available, holder))
+                    continue
+                before = {c: states.state(c) for c in states.of(slot)} if op == "reschedule" and slot == new_slot else {}
+                status, written = states.apply(op, slot, new_slot, patient)
+                rows.append((seq, status) + (None,) * 7)
+                for c in dict.fromkeys(written):
+                    now = states.state(c)
+                    if before.get(c) != now:
+                        rows.append((seq, None, op, *classes[c], *now))
+            columns = zip(*rows) if rows else [()] * 9
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
 
 
 _ARROW = pa.schema([
@@ -104,13 +111,15 @@ _ARROW = pa.schema([
     ("cur_avail", pa.bool_()), ("cur_holder", pa.int64())])
 
 
-def _serve_groups(requests: DataFrame, classes: DataFrame, calls: int) -> DataFrame:
-    """Serve requests (with their ``root``) and classes (with their ``group``) in so many calls."""
-    def dealt(rows: DataFrame, group: str):
-        call = F.pmod(F.xxhash64("doctor_name", group), F.lit(calls))
-        return rows.withColumn("call", call).groupBy("call")
-
-    return dealt(requests, "root").cogroup(dealt(classes, "group")).applyInArrow(_serve, _SERVED)
+def _serve_groups(requests: DataFrame, classes: DataFrame, rows_at_once: int) -> DataFrame:
+    """Serve requests (with their ``root``) and classes (with their ``group``), a group in one task."""
+    asked = requests.select("doctor_name", "root", "seq", "op", "slot", "new_slot", "id_number",
+                            F.lit(None).cast("boolean").alias("init_avail"), F.lit(None).cast("bigint").alias("init_holder"))
+    rows = asked.unionByName(classes.select("doctor_name", F.col("group").alias("root"), F.col("date_slot").alias("slot"),
+                                            "init_avail", "init_holder"), allowMissingColumns=True)
+    ordered = rows.repartition("doctor_name", "root").sortWithinPartitions(
+        "doctor_name", "root", F.col("op").isNotNull(), "seq")
+    return ordered.mapInArrow(lambda batches: _serve(batches, rows_at_once), _SERVED)
 
 
 def _first_bookings(calm: DataFrame) -> DataFrame:
@@ -146,9 +155,7 @@ def replay(slots: DataFrame, changes: DataFrame, rows_at_once: int = ROWS_AT_ONC
     linked, calm = dealt.filter("root is not null"), dealt.filter("root is null")
     of_slot = roots.toDF("doctor_name", "date_slot", "group")
     classes = slot_classes(slots).join(of_slot, ["doctor_name", "date_slot"])
-    tasks = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    calls = max(tasks, ceil(changes.count() / rows_at_once))
-    served = stage(_serve_groups(linked, classes, calls), "served")
+    served = stage(_serve_groups(linked, classes, rows_at_once), "served")
     outcomes = linked.select(*REQUEST_COLUMNS).join(served.filter("status is not null").select("seq", "status"), "seq")
     served = served.filter("status is null").select(*CLASS_KEY, "seq", "op", "cur_avail", "cur_holder")
 

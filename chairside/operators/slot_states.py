@@ -32,6 +32,14 @@ class SlotStates:
         self.holder.append(holder)
         return len(self.available) - 1
 
+    def of(self, key) -> list[int]:
+        """The classes of a key."""
+        return self._of_key.get(key, [])
+
+    def state(self, c: int) -> tuple[bool | None, int | None]:
+        """Availability and holder of a class."""
+        return self.available[c], self.holder[c]
+
     def apply(self, op: str, key, new_key, patient: int) -> tuple[str, list[int]]:
         """Status of one request, and the classes it wrote to."""
         if op == "book":

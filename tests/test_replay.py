@@ -143,3 +143,27 @@ def test_links_are_passed_on_before_all_are_read():
     assert len(read) == 3 and len(first) == 9
     rest = [row for batch in out for row in batch.to_pylist()]
     assert {r["key"]: r["root"] for r in first + rest} == {f"{i:03}{k}": f"{i:03}a" for i in range(100) for k in "abc"}
+
+
+def test_a_group_is_served_as_its_requests_come():
+    """However many requests a group has, its outcomes are passed on before all are read."""
+    import pyarrow as pa
+
+    from chairside.operators.replay import _serve
+
+    columns = ["doctor_name", "root", "seq", "op", "slot", "new_slot", "id_number", "init_avail", "init_holder"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.bool_(), pa.int64()]
+    read = []
+
+    def batches():
+        rows = [("ada finch", NINE, None, None, NINE, None, None, True, None)]
+        rows += [("ada finch", NINE, i, ("book", "cancel")[i % 2], NINE, None, ANN, None, None) for i in range(99)]
+        for start in range(0, 100, 10):
+            read.append(start)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows[start:start + 10]), types)], columns)
+
+    out = _serve(batches(), 100_000)
+    first = next(out).to_pylist()
+    assert read == [0] and [r["status"] for r in first if r["status"]] == ["booked", "cancelled"] * 4 + ["booked"]
+    rest = [r["status"] for batch in out for r in batch.to_pylist() if r["status"]]
+    assert rest == ["cancelled", "booked"] * 45
