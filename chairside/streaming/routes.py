@@ -1,95 +1,48 @@
 """Routing labels for transcript messages as they arrive, with per-conversation state.
 
-State per conversation (kept in the checkpoint) is the first message's text
-and the worker reply counts so far; each arriving message is labelled with
-the keyword routing rules (operators.transcripts.route_rules) applied after
-the stateful step as ordinary column expressions. Messages of a conversation
-are taken in turn order within a batch and in arrival order across batches.
-Conversations can resume at any time, so their state is kept. Repeated
-deliveries of a (conv_id, turn) are recognised by
-the state (see _count).
+State per conversation (kept in the checkpoint) is each message's turn, sender and
+the routing keywords of its text. A batch labels the conversations it adds to with
+the keyword routing rules (operators.transcripts.label_routes). Conversations can
+resume at any time, so their state is kept. Repeated deliveries of a (conv_id, turn)
+are recognised by the state.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from chairside import schemas
-from chairside.operators.transcripts import BOOKING, INFO, route_rules
-from chairside.streaming.common import file_stream, keep_state_on_disk, run_until_caught_up
+from chairside.operators.transcripts import label_routes, route_keywords
+from chairside.streaming.common import (batch_folder_writer, file_stream, keep_state_on_disk,
+                                        run_until_caught_up)
 
-COUNTED_SCHEMA = T.StructType([
-    T.StructField("conv_id", T.LongType()),
-    T.StructField("turn", T.LongType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("content", T.StringType()),
-    T.StructField("first_content", T.StringType()),
-    T.StructField("info_calls", T.LongType()),
-    T.StructField("booking_calls", T.LongType()),
-])
-STATE_SCHEMA = T.StructType([
-    T.StructField("first_content", T.StringType()),
-    T.StructField("has_first", T.BooleanType()),
-    T.StructField("info", T.LongType()),
-    T.StructField("booking", T.LongType()),
-    T.StructField("last_turn", T.LongType()),
-])
 
-
-def _count(key, batches, state):
-    """Label one conversation's newly arrived messages.
-
-    Messages of a conversation arrive in ascending turn, so a turn at or
-    below the last one labelled is a repeated delivery and is skipped; no
-    separate de-duplication state is needed.
-    """
-    conv_id = int(key[0])
-    if state.exists:
-        first, has_first, info, booking, last_turn = state.get
-    else:
-        first, has_first, info, booking, last_turn = None, False, 0, 0, -1
-    rows = []
-    for pdf in batches:
-        rows.extend(zip(pdf["turn"].tolist(), pdf["name"].tolist(), pdf["content"].tolist()))
-    rows.sort(key=lambda r: r[0])
-    out = {f.name: [] for f in COUNTED_SCHEMA.fields}
-    for turn, name, content in rows:
-        turn = int(turn)
-        if turn <= last_turn:
-            continue
-        last_turn = turn
-        name = name if isinstance(name, str) else None
-        content = content if isinstance(content, str) else None
-        if not has_first:
-            first, has_first = content, True
-        info += name == INFO
-        booking += name == BOOKING
-        for col, value in zip(out, (conv_id, turn, name, content, first, int(info),
-                                    int(booking))):
-            out[col].append(value)
-    state.update((first, has_first, int(info), int(booking), last_turn))
-    yield pd.DataFrame(out, columns=[f.name for f in COUNTED_SCHEMA.fields])
+def _label(conversations: DataFrame, batch_id: int) -> DataFrame:
+    return label_routes(conversations.select("conv_id", F.inline("messages")))
 
 
 def label_route_stream(spark: SparkSession, source_dir: str, pattern: str, sink: str,
                        checkpoint: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Label arriving messages; repeated (conv_id, turn) rows are dropped by the state."""
+    """Label arriving messages, each (conv_id, turn) once.
+
+    The sink is an upsert log: a batch writes the labels of every conversation it
+    adds to. The current label of a message is its row from the latest batch.
+    """
     keep_state_on_disk(spark)
     stream = file_stream(spark, source_dir, pattern, schemas.CHAT_MESSAGES, max_files_per_trigger)
-    counted = stream.groupBy("conv_id").applyInPandasWithState(
-        _count, COUNTED_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    nxt, rule = route_rules(
-        F.col("name"), F.lower(F.coalesce(F.col("first_content"), F.lit(""))),
-        F.lower(F.coalesce(F.col("content"), F.lit(""))),
-        F.col("info_calls"), F.col("booking_calls"))
-    labelled = counted.select("conv_id", "turn", "info_calls", "booking_calls",
-                              nxt.alias("next_node"), rule.alias("rule"))
-    query = (labelled.writeStream.format("parquet").option("path", sink)
+    message = F.struct("turn", "name", route_keywords(F.col("content")).alias("content"))
+    conversations = stream.groupBy("conv_id").agg(F.collect_set(message).alias("messages"))
+    query = (conversations.writeStream.outputMode("update")
+             .foreachBatch(batch_folder_writer(sink, _label))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_until_caught_up(query)
-    return spark.read.parquet(sink)
+    return latest_labels(spark.read.parquet(sink))
+
+
+def latest_labels(log: DataFrame) -> DataFrame:
+    """The most recent label of each (conv_id, turn) in the upsert log."""
+    label = ["info_calls", "booking_calls", "next_node", "rule"]
+    latest = log.groupBy("conv_id", "turn").agg(F.max_by(F.struct(*label), "batch_id").alias("label"))
+    return latest.select("conv_id", "turn", "label.*")

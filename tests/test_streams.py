@@ -1,5 +1,6 @@
 """Streams: a stop and restart from the checkpoint neither loses nor repeats rows."""
 
+import datetime
 import uuid
 
 import pytest
@@ -84,6 +85,26 @@ def test_route_label_stream_restart(spark, sf_small):
     assert got.select(*cols).exceptAll(want).count() == 0
 
 
+def test_route_label_stream_labels_messages_that_arrive_late(spark):
+    from chairside import schemas
+    from chairside.operators.transcripts import label_routes
+    from chairside.streaming.routes import label_route_stream
+
+    # Chat turns made up for this test.
+    sent = datetime.datetime(2025, 3, 3, 7, 0)
+    chat_rows = [(1, 0, 1234567, None, "Please CHECK and book Dr. Finch", sent),
+                 (1, 1, 1234567, "information_node", "The doctor is free all day", sent),
+                 (1, 2, 1234567, "booking_node", "Done", sent),
+                 (2, 0, 7654321, None, None, sent)]
+    messages = spark.createDataFrame(chat_rows, schemas.CHAT_MESSAGES)
+    root = f"{checkpoint_root(spark)}/test-late-routes-{uuid.uuid4().hex[:8]}"
+    for turns in ([0, 2], [1, 2]):
+        _land(messages.filter(F.col("turn").isin(turns)), f"{root}/in")
+        got = label_route_stream(spark, f"{root}/in", "*.parquet", f"{root}/sink", f"{root}/cp")
+    want = label_routes(messages)
+    assert sorted(got.select(want.columns).collect()) == sorted(want.collect())
+
+
 def test_envelope_stream_restart(spark, sf_small):
     from chairside.plans import chat
     from chairside.streaming.envelopes import ingest_envelope_stream
