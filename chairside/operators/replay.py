@@ -23,7 +23,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chairside.operators.linked_keys import key_groups
@@ -37,8 +38,12 @@ REQUEST_COLUMNS = ["seq", "received_at", "op", "doctor_name", "slot", "new_slot"
 # Requests and slot classes whose outcomes are passed on together, at most.
 ROWS_AT_ONCE = 20_000
 
-_SERVED = ("seq bigint, status string, op string, doctor_name string, date_slot string, init_avail boolean, "
-           "init_holder bigint, cur_avail boolean, cur_holder bigint")
+# What serving a group needs to know of its slot classes and requests.
+_SERVE_BY = ["doctor_name", "root", "seq", "op", "slot", "new_slot", "id_number", "init_avail", "init_holder"]
+
+_CHANGE = pa.schema([
+    ("seq", pa.int64()), ("op", pa.string()), ("doctor_name", pa.string()), ("slot", pa.string()),
+    ("init_avail", pa.bool_()), ("init_holder", pa.int64()), ("cur_avail", pa.bool_()), ("cur_holder", pa.int64())])
 
 
 @dataclass
@@ -77,7 +82,7 @@ def _restless_keys(slots: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def _serve(batches: Iterable[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.RecordBatch]:
-    """Serve groups one after the other: outcomes, and classes as they changed.
+    """Serve groups one after the other: requests with their status, and classes as they changed.
 
     A group's classes come first, then its requests in seq order. Only the classes
     are held, so a group may have any number of requests.
@@ -85,9 +90,10 @@ def _serve(batches: Iterable[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.
     group, states, classes = None, SlotStates(), []
     for batch in batches:
         for start in range(0, batch.num_rows, rows_at_once):
-            rows = []
+            part = pa.Table.from_batches([batch.slice(start, rows_at_once)])
+            statuses, changes = [], []
             for doctor, root, seq, op, slot, new_slot, patient, available, holder in zip(
-                    *batch.slice(start, rows_at_once).to_pydict().values()):
+                    *part.select(_SERVE_BY).to_pydict().values()):
                 if group != (doctor, root):
                     group, states, classes = (doctor, root), SlotStates(), []
                 if op is None:
@@ -96,50 +102,47 @@ def _serve(batches: Iterable[pa.RecordBatch], rows_at_once: int) -> Iterator[pa.
                     continue
                 before = {c: states.state(c) for c in states.of(slot)} if op == "reschedule" and slot == new_slot else {}
                 status, written = states.apply(op, slot, new_slot, patient)
-                rows.append((seq, status) + (None,) * 7)
+                statuses.append(status)
                 for c in dict.fromkeys(written):
                     now = states.state(c)
                     if before.get(c) != now:
-                        rows.append((seq, None, op, *classes[c], *now))
-            columns = zip(*rows) if rows else [()] * 9
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW)], schema=_ARROW)
-
-
-_ARROW = pa.schema([
-    ("seq", pa.int64()), ("status", pa.string()), ("op", pa.string()), ("doctor_name", pa.string()),
-    ("date_slot", pa.string()), ("init_avail", pa.bool_()), ("init_holder", pa.int64()),
-    ("cur_avail", pa.bool_()), ("cur_holder", pa.int64())])
+                        changes.append((seq, op, *classes[c], *now))
+            asked = part.filter(pc.is_valid(part["op"])).drop_columns("root").append_column(
+                "status", pa.array(statuses, pa.string()))
+            columns = zip(*changes) if changes else [()] * len(_CHANGE)
+            changed = pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _CHANGE)], schema=_CHANGE)
+            yield from pa.concat_tables([asked, changed], promote_options="default").combine_chunks().to_batches()
 
 
 def _serve_groups(requests: DataFrame, classes: DataFrame, rows_at_once: int) -> DataFrame:
     """Serve requests (with their ``root``) and classes (with their ``group``), a group in one task."""
-    asked = requests.select("doctor_name", "root", "seq", "op", "slot", "new_slot", "id_number",
-                            F.lit(None).cast("boolean").alias("init_avail"), F.lit(None).cast("bigint").alias("init_holder"))
+    asked = requests.select(*REQUEST_COLUMNS, "root", F.lit(None).cast("boolean").alias("init_avail"),
+                            F.lit(None).cast("bigint").alias("init_holder"))
     rows = asked.unionByName(classes.select("doctor_name", F.col("group").alias("root"), F.col("date_slot").alias("slot"),
                                             "init_avail", "init_holder"), allowMissingColumns=True)
     ordered = rows.repartition("doctor_name", "root").sortWithinPartitions(
         "doctor_name", "root", F.col("op").isNotNull(), "seq")
-    return ordered.mapInArrow(lambda batches: _serve(batches, rows_at_once), _SERVED)
+    served = ", ".join(f"{name} {kind}" for name, kind in rows.drop("root").dtypes)
+    return ordered.mapInArrow(lambda batches: _serve(batches, rows_at_once),
+                              f"{served}, status string, cur_avail boolean, cur_holder bigint")
 
 
-def _first_bookings(calm: DataFrame) -> DataFrame:
-    """(doctor_name, date_slot, first, winner): the first booking of each calm slot."""
-    return calm.filter("op = 'book'").groupBy("doctor_name", F.col("target").alias("date_slot")).agg(
-        F.min("seq").alias("first"), F.min_by("id_number", "seq").alias("winner"))
+def _deal(slots: DataFrame, changes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Requests for linked slots with the ``root`` of their group, and those for calm slots with their ``status``.
 
-
-def _calm_outcomes(slots: DataFrame, calm: DataFrame) -> DataFrame:
-    """Outcomes of requests for calm slots."""
-    keys = slots.groupBy("doctor_name", "date_slot").agg(
+    All that is known of a slot meets its requests in one place, so requests are shuffled once.
+    """
+    key = ["doctor_name", "target"]
+    keys = slots.groupBy("doctor_name", F.col("date_slot").alias("target")).agg(
         F.coalesce(F.bool_or("is_available"), F.lit(False)).alias("open"))
-    keys = keys.join(_first_bookings(calm), ["doctor_name", "date_slot"], "left")
+    dealt = changes.withColumn("target", _target()).join(roots.toDF("doctor_name", "target", "root"), key, "left").join(
+        keys, key, "left").withColumn("first", F.min(F.when(F.col("op") == "book", F.col("seq"))).over(Window.partitionBy(key)))
     # Whether the slot is open at the request's turn.
     still_open = F.col("open") & (F.col("first").isNull() | (F.col("seq") <= F.col("first")))
     status = (F.when(F.col("op") == "cancel", "not_found")
               .when(F.col("op") == "reschedule", F.when(still_open, "not_found").otherwise("new_slot_unavailable"))
               .when(F.col("open").isNull(), "no_slot").when(still_open, "booked").otherwise("already_booked"))
-    return calm.join(keys.withColumnRenamed("date_slot", "target"), ["doctor_name", "target"], "left").select(
-        *REQUEST_COLUMNS, status.alias("status"))
+    return dealt.select(*REQUEST_COLUMNS, "root", F.when(F.col("root").isNull(), status).alias("status"))
 
 
 def replay(slots: DataFrame, changes: DataFrame, rows_at_once: int = ROWS_AT_ONCE) -> Replay:
@@ -150,26 +153,39 @@ def replay(slots: DataFrame, changes: DataFrame, rows_at_once: int = ROWS_AT_ONC
     read several times, so pass stored tables.
     """
     roots = _restless_keys(slots, changes)
-    of_target = roots.select("doctor_name", F.col("key").alias("target"), "root")
-    dealt = changes.withColumn("target", _target()).join(of_target, ["doctor_name", "target"], "left")
+    dealt = stage(_deal(slots, changes, roots), "dealt-requests")
     linked, calm = dealt.filter("root is not null"), dealt.filter("root is null")
-    of_slot = roots.toDF("doctor_name", "date_slot", "group")
-    classes = slot_classes(slots).join(of_slot, ["doctor_name", "date_slot"])
+    classes = slots.select("doctor_name", "date_slot", "is_available", "patient_id").join(
+        roots.toDF("doctor_name", "date_slot", "group"), ["doctor_name", "date_slot"]).toDF(*CLASS_KEY, "group").distinct()
     served = stage(_serve_groups(linked, classes, rows_at_once), "served")
-    outcomes = linked.select(*REQUEST_COLUMNS).join(served.filter("status is not null").select("seq", "status"), "seq")
-    served = served.filter("status is null").select(*CLASS_KEY, "seq", "op", "cur_avail", "cur_holder")
-
-    won = _first_bookings(calm)
-    calm_history = slot_classes(slots).filter("init_avail").join(won, ["doctor_name", "date_slot"]).select(
-        *CLASS_KEY, F.col("first").alias("seq"), F.lit("book").alias("op"), F.lit(False).alias("cur_avail"),
-        F.col("winner").alias("cur_holder"))
-    booked = slots.join(won, ["doctor_name", "date_slot"], "left")
-    taken = F.col("is_available") & F.col("winner").isNotNull()
-    booked = booked.withColumns({"patient_id": F.when(taken, F.col("winner")).otherwise(F.col("patient_id")),
-                                 "is_available": F.when(taken, False).otherwise(F.col("is_available"))})
-    return Replay(outcomes.unionByName(_calm_outcomes(slots, calm)),
-                  apply_class_states(booked.select(slots.columns), last_states(served)),
-                  served.unionByName(calm_history))
+    outcome = [*REQUEST_COLUMNS, "status"]
+    changed = served.filter("status is null").withColumnRenamed("slot", "date_slot").select(
+        *CLASS_KEY, "seq", "op", "cur_avail", "cur_holder")
+
+    won = calm.filter("status = 'booked'").select("doctor_name", F.col("slot").alias("date_slot"), "seq", "op",
+                                                  F.lit(False).alias("cur_avail"), F.col("id_number").alias("cur_holder"))
+    taken = slots.filter("is_available").select("doctor_name", "date_slot", "is_available", "patient_id").join(
+        won, ["doctor_name", "date_slot"]).toDF(*CLASS_KEY, "seq", "op", "cur_avail", "cur_holder").distinct()
+    return Replay(served.filter("status is not null").select(outcome).unionByName(calm.select(outcome)),
+                  _final_slots(slots, won, last_states(changed)), changed.unionByName(taken))
+
+
+def _final_slots(slots: DataFrame, won: DataFrame, classes: DataFrame) -> DataFrame:
+    """Each slot row after the log: open rows of a key in ``won`` are taken, and ``classes`` end in their state."""
+    ends = won.select("doctor_name", "date_slot", "cur_avail", "cur_holder", F.lit(True).alias("calm")).unionByName(
+        classes.withColumn("calm", F.lit(False)), allowMissingColumns=True)
+    ends = ends.select([F.col(c).alias(f"_{c}") for c in ends.columns])
+    same = F.col("is_available").eqNullSafe(F.col("_init_avail")) & F.col("patient_id").eqNullSafe(F.col("_init_holder"))
+    joined = slots.join(ends, (F.col("doctor_name") == F.col("_doctor_name")) & (F.col("date_slot") == F.col("_date_slot"))
+                        & F.when(F.col("_calm"), F.col("is_available")).otherwise(same), "left")
+    return _with_states(joined, slots.columns, "_calm is not null", "_cur_avail", "_cur_holder")
+
+
+def _with_states(joined: DataFrame, columns: list[str], changed: str, available: str, holder: str) -> DataFrame:
+    """Slot rows with another availability and holder where ``changed``."""
+    states = {"is_available": available, "patient_id": holder}
+    return joined.select(*[F.when(F.expr(changed), F.col(states[c])).otherwise(F.col(c)).alias(c)
+                           if c in states else c for c in columns])
 
 
 def last_states(history: DataFrame) -> DataFrame:
@@ -186,6 +202,4 @@ def apply_class_states(slots: DataFrame, classes: DataFrame) -> DataFrame:
                         & (F.col("date_slot") == F.col("_date_slot"))
                         & F.col("is_available").eqNullSafe(F.col("_init_avail"))
                         & F.col("patient_id").eqNullSafe(F.col("_init_holder")), "left")
-    changed = {"is_available": "_avail", "patient_id": "_holder"}
-    return joined.select(*[F.when(F.col("_changed"), F.col(changed[c])).otherwise(F.col(c)).alias(c)
-                           if c in changed else c for c in slots.columns])
+    return _with_states(joined, slots.columns, "_changed", "_avail", "_holder")
