@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chairside.functions import text
 from chairside.operators import replay, replies, updates
 from chairside.plans import inputs
 from chairside.schemas import CHANGE_OPS
@@ -45,8 +46,10 @@ def run_log(slots: DataFrame, validated: DataFrame, ops=CHANGE_OPS) -> LogResult
     reqs = stage(validated.filter(F.col("op").isin(*ops)).select(*REQUEST_COLUMNS, "status"),
                  "log-requests")
     valid, invalid = _split(reqs, ops)
-    done = replay.replay(slots, valid)
-    return LogResult(done.outcomes.unionByName(invalid), done.slots, done.history)
+    # Cutting date_slot again is cheaper than shuffling its parts.
+    parts = {"date_only": text.date_part(F.col("date_slot")), "time_only": text.time_part(F.col("date_slot"))}
+    done = replay.replay(slots.drop(*parts), valid)
+    return LogResult(done.outcomes.unionByName(invalid), done.slots.withColumns(parts).select(slots.columns), done.history)
 
 
 def booking_log(spark: SparkSession, data_dir: str, ops=CHANGE_OPS) -> LogResult:
@@ -132,7 +135,7 @@ def apply_booking_log_incremental(spark: SparkSession, data_dir: str) -> DataFra
     and skips requests run 1 recorded.
     """
     validated = inputs.validated(spark, data_dir)
-    changes = validated.filter(F.col("op").isin(*CHANGE_OPS))
+    changes = stage(validated.filter(F.col("op").isin(*CHANGE_OPS)).select(*REQUEST_COLUMNS, "status"), "change-requests")
     split = _median_change_seq(changes)
     out = new_work_dir(spark, "incremental")
     first = run_log(inputs.slots(spark, data_dir), changes.filter(F.col("seq") <= split))
