@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from chairside.functions.dates import parse_day
 from chairside.operators.ranking import running
 from chairside.plans import booking, inputs
-from chairside.session import new_work_dir
+from chairside.session import new_work_dir, stage
 
 
 def request_outcome_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +42,14 @@ def lost_booking_races(spark: SparkSession, data_dir: str) -> DataFrame:
     loser the number of earlier winners.
     """
     o = booking.booking_log(spark, data_dir).outcomes
-    slots = inputs.slots(spark, data_dir)
-    open_keys = slots.filter(F.coalesce(F.col("is_available"), F.lit(False))) \
-        .select("doctor_name", F.col("date_slot").alias("_key")).dropDuplicates()
-    lost = (o.filter((F.col("op") == "book") & (F.col("status") == "already_booked"))
-            .select("seq", "doctor_name", F.col("slot").alias("_key"))
-            .join(open_keys, ["doctor_name", "_key"], "left_semi")
-            .withColumn("_win", F.lit(0).cast("bigint")).withColumn("_lost", F.lit(True)))
-    winners = o.filter(F.col("status").isin("booked", "rescheduled")).select(
-        "seq", "doctor_name",
-        F.when(F.col("status") == "booked", F.col("slot")).otherwise(F.col("new_slot"))
-        .alias("_key"),
-        F.lit(1).cast("bigint").alias("_win"), F.lit(False).alias("_lost"))
-    winners = winners.join(lost.select("doctor_name", "_key").dropDuplicates(),
-                           ["doctor_name", "_key"], "left_semi")
-    both = lost.unionByName(winners)
+    open_keys = inputs.slots(spark, data_dir).filter("is_available").select(
+        "doctor_name", F.col("date_slot").alias("_key")).distinct()
+    lost = (F.col("op") == "book") & (F.col("status") == "already_booked")
+    both = o.filter(lost | F.col("status").isin("booked", "rescheduled")).select(
+        "seq", "doctor_name", F.when(F.col("status") == "rescheduled", F.col("new_slot")).otherwise(F.col("slot")).alias("_key"),
+        F.when(lost, 0).otherwise(1).cast("bigint").alias("_win"), lost.alias("_lost"))
+    # Ordering the rows reads them twice.
+    both = stage(both.join(open_keys, ["doctor_name", "_key"], "left_semi"), "races")
     scanned = running(both, ["doctor_name", "_key"], ["seq"], "_win", "sum", "_earlier",
                       inclusive=False)
     return scanned.filter(F.col("_lost")).select(

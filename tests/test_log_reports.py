@@ -4,9 +4,23 @@ import datetime
 
 from pyspark.sql import functions as F
 
+from chairside.operators import ranking
 from chairside.plans import booking, inputs, log_reports
 
 
+def test_races_are_joined_before_they_are_ordered(spark, sf_small, monkeypatch):
+    """Ordering reads its rows twice, so the joins behind them would run twice."""
+    plans = []
+
+    def running(rows, *args, **kwargs):
+        plans.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return ranking.running(rows, *args, **kwargs)
+
+    monkeypatch.setattr(log_reports, "running", running)
+    log_reports.lost_booking_races(spark, sf_small)
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_lost_races_and_lead_times(spark, sf_small):
     result = booking.booking_log(spark, sf_small)
     outcomes = [r.asDict() for r in result.outcomes.collect()]
