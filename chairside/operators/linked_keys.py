@@ -47,6 +47,14 @@ def reduce_links(batches: Iterable[pa.RecordBatch], keys_at_once: int = KEYS_AT_
     yield _groups(root)
 
 
+def join_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The groups of one doctor's keys. Only the keys are held, however many tasks send links for them."""
+    root: dict = {}
+    for batch in batches:
+        _link(root, (((d, a), (d, b)) for d, a, b in zip(*batch.to_pydict().values())))
+    yield _groups(root)
+
+
 def key_groups(links: DataFrame) -> DataFrame:
     """Per key named in ``links`` (doctor_name, key, root): the smallest key of its group.
 
@@ -54,11 +62,5 @@ def key_groups(links: DataFrame) -> DataFrame:
     own links, so that few of a doctor's many requests for the same slots meet in the
     doctor's group.
     """
-    def whole(table: pa.Table) -> pa.Table:
-        root: dict = {}
-        for batch in table.to_batches(max_chunksize=10_000):
-            _link(root, (((d, a), (d, b)) for d, a, b in zip(*batch.to_pydict().values())))
-        return pa.Table.from_batches([_groups(root)])
-
     reduced = links.select("doctor_name", "key", "root").mapInArrow(lambda batches: reduce_links(batches), _SCHEMA)
-    return reduced.groupBy("doctor_name").applyInArrow(whole, _SCHEMA)
+    return reduced.groupBy("doctor_name").applyInArrow(join_links, _SCHEMA)

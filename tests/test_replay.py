@@ -145,6 +145,18 @@ def test_links_are_passed_on_before_all_are_read():
     assert {r["key"]: r["root"] for r in first + rest} == {f"{i:03}{k}": f"{i:03}a" for i in range(100) for k in "abc"}
 
 
+def test_links_of_a_doctor_join_as_they_come():
+    """Every task sends links for a busy doctor's keys, so only the keys are held."""
+    import pyarrow as pa
+
+    from chairside.operators.linked_keys import join_links
+
+    links = [("b", "a"), ("c", "c"), ("d", "c"), ("c", "b")]
+    batches = (pa.RecordBatch.from_pydict({"doctor_name": ["ada finch"], "key": [k], "root": [r]}) for k, r in links * 50)
+    (out,) = join_links(batches)
+    assert {r["key"]: r["root"] for r in out.to_pylist()} == dict.fromkeys("abcd", "a")
+
+
 def test_a_group_is_served_as_its_requests_come():
     """However many requests a group has, its outcomes are passed on before all are read."""
     import pyarrow as pa
