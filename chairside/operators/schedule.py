@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chairside.functions import text
 from chairside.functions.dates import parse_slot
 from chairside.operators.ranking import rank_within
+from chairside.session import stage
 
 COLUMNS = ["slot_seq", "date_slot", "specialization", "doctor_name", "is_available", "patient_id"]
 
@@ -33,8 +34,10 @@ def repair_slots(slots: DataFrame, roster: DataFrame) -> tuple[DataFrame, DataFr
         F.count_distinct("specialization").alias("_known"), F.min("specialization").alias("_special"))
     rows = slots.select(*COLUMNS).withColumns({
         "doctor_name": text.normalize_name(F.col("doctor_name")), "date_slot": text.strip_ws(F.col("date_slot"))})
-    rows = rows.join(named, "doctor_name", "left")
-    usable = rows.filter(F.col("_known").isNotNull() & parse_slot(F.col("date_slot")).isNotNull())
+    # Reading names and times costs more than all that follows, so it is done once.
+    rows = stage(rows.join(named, "doctor_name", "left").withColumn("reason", F.when(
+        F.col("_known").isNull(), "unknown_doctor").when(parse_slot(F.col("date_slot")).isNull(), "bad_datetime")), "read-slots")
+    usable = rows.filter("reason is null")
     taken = ~F.coalesce("is_available", F.lit(False)) & F.col("patient_id").isNotNull()
 
     def first(column: str, where: Column) -> Column:
@@ -48,9 +51,7 @@ def repair_slots(slots: DataFrame, roster: DataFrame) -> tuple[DataFrame, DataFr
     others = usable.filter(taken).join(
         repaired.select("doctor_name", "date_slot", F.col("patient_id").alias("_patient")), ["doctor_name", "date_slot"]
     ).filter("patient_id != _patient").select(*COLUMNS, F.lit("other_patient").alias("reason"))
-    unusable = rows.withColumn("reason", F.when(F.col("_known").isNull(), "unknown_doctor").when(
-        parse_slot(F.col("date_slot")).isNull(), "bad_datetime")).filter("reason is not null")
-    return repaired, unusable.select(*COLUMNS, "reason").unionByName(others)
+    return repaired, rows.filter("reason is not null").select(*COLUMNS, "reason").unionByName(others)
 
 
 def new_slots(slots: DataFrame, last_seq: int | None) -> DataFrame:

@@ -36,6 +36,13 @@ def test_repair(spark, roster):
     assert again.exceptAll(repaired).isEmpty() and again.count() == 4 and nothing.isEmpty()
 
 
+def test_rows_are_read_and_checked_once(spark, roster):
+    slots = normalize_slots(make_slots(spark, [(" Ada Finch", "14-03-2025 09:00", True, None)]))
+    for table in schedule.repair_slots(slots, roster):
+        plan = table._jdf.queryExecution().optimizedPlan().toString()
+        assert "to_timestamp" not in plan and "lower(" not in plan and "regexp" not in plan
+
+
 def test_the_roster_decides_the_specialization_unless_it_has_two(spark):
     roster = make_roster(spark, {"ada finch": "oral_surgeon", "bo lindqvist": "oral_surgeon"}).unionByName(
         make_roster(spark, {"bo lindqvist": "orthodontist"}))
